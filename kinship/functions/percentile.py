@@ -39,25 +39,26 @@ def is_on(p: float | None) -> bool:
     return bool(value)
 
 
-def value_histogram(df: DataFrame, column: str) -> DataFrame:
-    """One row per distinct non-null value of ``column`` with its number of rows."""
+def value_histogram(df: DataFrame, column: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per group and distinct non-null value of ``column`` with its number of rows."""
     return (
-        df.select(F.col(column).cast("double").alias("value"))
+        df.select(*by, F.col(column).cast("double").alias("value"))
         .where(F.col("value").isNotNull())
-        .groupBy("value")
+        .groupBy(*by, "value")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
 
 
-def percentiles_from_histogram(hist: DataFrame, ps: dict[str, float]) -> DataFrame:
-    """One row with one exact percentile column per ``alias -> p`` entry.
+def percentiles_from_histogram(hist: DataFrame, ps: dict[str, float], by: tuple[str, ...] = ()) -> DataFrame:
+    """One row (per group of ``by``) with one exact percentile column per ``alias -> p``.
 
-    ``hist`` has columns ``value`` and ``rows``.
+    ``hist`` has columns ``value`` and ``rows`` (and the ``by`` columns).
     """
     qs = {alias: check_percentile(p) / 100.0 for alias, p in ps.items()}
-    running = Window.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy()
+    running = Window.partitionBy(*by).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*by)
     ranked = hist.select(
+        *by,
         "value",
         F.sum("rows").over(running).alias("upto"),
         F.sum("rows").over(whole).alias("n"),
@@ -70,7 +71,7 @@ def percentiles_from_histogram(hist: DataFrame, ps: dict[str, float]) -> DataFra
             F.min(F.when(F.col("upto") > i, F.col("value"))).alias(f"{alias}__lo"),
             F.min(F.when(F.col("upto") > i + 1, F.col("value"))).alias(f"{alias}__hi"),
         ]
-    picked = ranked.agg(F.max("n").alias("n"), *aggs)
+    picked = ranked.groupBy(*by).agg(F.max("n").alias("n"), *aggs)
     out = []
     for alias, q in qs.items():
         h = (F.col("n") - 1).cast("double") * F.lit(q)
@@ -78,7 +79,7 @@ def percentiles_from_histogram(hist: DataFrame, ps: dict[str, float]) -> DataFra
         lo = F.col(f"{alias}__lo")
         hi = F.coalesce(F.col(f"{alias}__hi"), lo)
         out.append((lo + frac * (hi - lo)).alias(alias))
-    return picked.select(*out)
+    return picked.select(*by, *out)
 
 
 def percentile_cutoff(df: DataFrame, column: str, p: float, alias: str) -> DataFrame:

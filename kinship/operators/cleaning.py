@@ -122,3 +122,37 @@ def clean_edges(
         out = out.join(popular, on=TO, how="left_anti")
     out = drop_denied_contracts(out, deny_df)
     return drop_self_loops(out).select(FROM, TO, WEIGHT)
+
+
+def clean_edges_by(
+    edges: DataFrame,
+    by: str,
+    weight_percentile: float | None = None,
+    popularity_percentile: float | None = None,
+    deny: Iterable[str] | DataFrame | str | None = None,
+) -> DataFrame:
+    """``clean_edges`` applied separately inside each value of column ``by``.
+
+    Cutoffs are computed per group from that group's edges only. The cutoff
+    tables have one row per group.
+    """
+    from kinship.functions.percentile import percentiles_from_histogram, value_histogram
+
+    spark = edges.sparkSession
+    wp = check_percentile(weight_percentile)
+    pp = check_percentile(popularity_percentile)
+    deny_df = deny_frame(spark, deny)
+    edges = edges.where(F.col(FROM).isNotNull() & F.col(TO).isNotNull() & F.col(by).isNotNull())
+    out = edges
+    if wp:
+        wc = percentiles_from_histogram(value_histogram(edges, WEIGHT, (by,)), {"weight_cutoff": wp}, (by,))
+        out = out.join(wc, by).where(F.col(WEIGHT) <= F.col("weight_cutoff")).drop("weight_cutoff")
+    if pp:
+        popularity = edges.groupBy(by, TO).agg(F.count(F.lit(1)).alias("wallets_num"))
+        pc = percentiles_from_histogram(
+            value_histogram(popularity, "wallets_num", (by,)), {"popularity_cutoff": pp}, (by,)
+        )
+        popular = popularity.join(pc, by).where(F.col("wallets_num") > F.col("popularity_cutoff")).select(by, TO)
+        out = out.join(popular, [by, TO], "left_anti")
+    out = drop_denied_contracts(out, deny_df)
+    return drop_self_loops(out).select(by, FROM, TO, WEIGHT)

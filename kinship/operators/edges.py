@@ -31,6 +31,15 @@ def interaction_rollup(
     )
 
 
+def interaction_rollup_by(tx: DataFrame, by: str, measure: str = TX_COUNT) -> DataFrame:
+    """``interaction_rollup`` inside each value of column ``by`` (e.g. a month)."""
+    return (
+        tx.where(F.col(FROM).isNotNull() & F.col(TO).isNotNull())
+        .groupBy(by, FROM, TO)
+        .agg(F.coalesce(F.sum(F.col(measure).cast("bigint")), F.lit(0)).cast("bigint").alias(WEIGHT))
+    )
+
+
 def binary_edges(edges: DataFrame) -> DataFrame:
     """Forget the weights: each (from, to) pair once."""
     return edges.select(FROM, TO).distinct()

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinship.operators.materialize import materialize
 from kinship.schema import FROM, TO
 
 _LOCAL_BITS = 33
@@ -32,6 +33,9 @@ def dense_ids(keys: DataFrame, order: list[str | Column], id_col: str = "id", pa
     tagged = tagged.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
+    # Range boundaries come from a sample, so store the numbered rows once:
+    # the partition sizes and the rows must come from the same partitioning.
+    tagged = materialize(tagged)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     below = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(below), F.lit(0)).alias("_offset"))

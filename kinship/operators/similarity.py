@@ -114,6 +114,7 @@ def pair_counts(
     binary: DataFrame,
     actor: str = FROM,
     item: str = TO,
+    group: str | None = None,
     strategy: str = "auto",
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
     block: int = BLOCK,
@@ -124,10 +125,17 @@ def pair_counts(
     Returns ``a1, n1, a2, n2, common``: both actors, their numbers of distinct
     items and the number they share. ``binary`` must hold distinct
     (actor, item) pairs. ``strategy`` is ``auto``, ``broadcast`` or ``grid``.
+    With ``group``, pairs are formed only inside each value of that column
+    and the actors come back as structs ``(g, v)``.
     """
     if strategy not in ("auto", "broadcast", "grid"):
         raise ValueError(f"unknown pair strategy {strategy!r}")
-    e = materialize(binary.select(F.col(actor).alias("a"), F.col(item).alias("i")))
+    if group is None:
+        a, i = F.col(actor), F.col(item)
+    else:
+        a = F.struct(F.col(group).alias("g"), F.col(actor).alias("v"))
+        i = F.struct(F.col(group).alias("g"), F.col(item).alias("v"))
+    e = materialize(binary.select(a.alias("a"), i.alias("i")))
     rows, size, pairs = _edge_stats(e)
     small = size <= broadcast_limit_bytes
     actors = _actors(e)
@@ -196,6 +204,33 @@ def wallet_similarity(
     return scores_from_binary(binary_edges(cleaned), **plan)
 
 
+def wallet_similarity_by(
+    edges: DataFrame,
+    by: str,
+    weight_percentile: float | None = None,
+    popularity_percentile: float | None = None,
+    deny=None,
+    **plan,
+) -> DataFrame:
+    """``wallet_similarity`` run separately for each value of column ``by``.
+
+    Cutoffs are taken inside each group, and only wallets of the same group
+    are paired. Returns ``<by>, wallet_1, wallet_2, similarity``.
+    """
+    from kinship.operators.cleaning import clean_edges_by
+
+    stored = materialize(edges.select(by, FROM, TO, WEIGHT))
+    cleaned = clean_edges_by(stored, by, weight_percentile, popularity_percentile, deny)
+    binary = cleaned.select(by, FROM, TO).distinct()
+    counted = pair_counts(binary, group=by, **plan)
+    return counted.select(
+        F.col("a1.g").alias(by),
+        F.col("a1.v").alias("wallet_1"),
+        F.col("a2.v").alias("wallet_2"),
+        cosine().alias("similarity"),
+    )
+
+
 def contract_similarity(binary: DataFrame, **plan) -> DataFrame:
     """The cosine measure turned around: contracts scored by the wallets they share."""
     return scores_from_binary(binary, actor=TO, item=FROM, names=("contract_1", "contract_2"), **plan)

@@ -11,8 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.operators import cleaning, edges as edge_ops, similarity as sim
-from kinship.plans.settings import POPULARITY_PERCENTILE, WEIGHT_PERCENTILE, Tables
+import datetime as dt
+
+from kinship.functions import settings as settings_checks
+from kinship.operators import activity, cleaning, encoding, neighbors, quality, reports
+from kinship.operators import edges as edge_ops
+from kinship.operators import similarity as sim
+from kinship.operators.materialize import materialize
+from kinship.plans.settings import POPULARITY_PERCENTILE, STRONG, WEIGHT_PERCENTILE, Tables
+from kinship.sources import objects
+
+#: The activity period the inventory report covers.
+FIRST_DAY = dt.date(2024, 1, 1)
+LAST_DAY = dt.date(2024, 3, 31)
 
 
 def _edges(t: Tables) -> DataFrame:
@@ -128,3 +139,221 @@ def wallet_similarity(spark: SparkSession, root: str) -> DataFrame:
 def contract_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Cosine similarity of every ordered contract pair sharing a cleaned wallet."""
     return sim.contract_similarity(_binary(Tables(spark, root)))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def top_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most popular contracts before any cleaning."""
+    return reports.top_contracts(cleaning.contract_popularity(_edges(Tables(spark, root))), 10)
+
+
+def cleaning_report(spark: SparkSession, root: str) -> DataFrame:
+    """Edges each filter of the standard cleaning removes, and what is left."""
+    t = Tables(spark, root)
+    return reports.cleaning_report(_edges(t), WEIGHT_PERCENTILE, POPULARITY_PERCENTILE, t.deny())
+
+
+def cutoff_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Both cutoffs and what they keep at percentiles 50, 90, 95, 99 and 99.9."""
+    return reports.cutoff_sweep(_edges(Tables(spark, root)))
+
+
+def pair_load_by_contract(spark: SparkSession, root: str) -> DataFrame:
+    """Wallets and pair rows of each cleaned contract."""
+    return reports.pair_load_by_contract(_binary(Tables(spark, root)))
+
+
+def window_length_sizing(spark: SparkSession, root: str) -> DataFrame:
+    """Cutoffs, cleaning and pair load for windows of 7, 14, 30 and 91 days ending 2024-03-31."""
+    t = Tables(spark, root)
+    parts = [
+        reports.window_sizing(t.transactions(), "31032024", d, WEIGHT_PERCENTILE, POPULARITY_PERCENTILE, t.deny())
+        for d in (7, 14, 30, 91)
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def heavy_wallet_report(spark: SparkSession, root: str) -> DataFrame:
+    """Wallets losing edges to the heavy-edge filter."""
+    e = _edges(Tables(spark, root))
+    return reports.heavy_wallet_report(e, cleaning.edge_weight_percentile(e, WEIGHT_PERCENTILE))
+
+
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Cutoffs, cleaned wallets and contracts, and scored pairs of the standard run."""
+    t = Tables(spark, root)
+    return reports.run_summary(_edges(t), _clean(t), _similarity(t), WEIGHT_PERCENTILE, POPULARITY_PERCENTILE)
+
+
+def result_wallets(spark: SparkSession, root: str) -> DataFrame:
+    """Wallets present in the similarity result: exactly those with a cleaned edge."""
+    return _clean(Tables(spark, root)).select(F.col("from_address").alias("wallet")).distinct()
+
+
+# ---------------------------------------------------------------- pair lookups
+
+
+def similar_pairs_above(spark: SparkSession, root: str) -> DataFrame:
+    """Unordered pairs of distinct wallets with similarity at least 0.5."""
+    return neighbors.similar_pairs_above(_similarity(Tables(spark, root)), STRONG)
+
+
+def top_similar_wallets(spark: SparkSession, root: str) -> DataFrame:
+    """Each wallet's ten most similar other wallets."""
+    return neighbors.top_similar_wallets(_similarity(Tables(spark, root)), 10)
+
+
+def wallet_neighbor_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per wallet: neighbours sharing a contract, and strong neighbours."""
+    return neighbors.wallet_neighbor_counts(_similarity(Tables(spark, root)), STRONG)
+
+
+def similarity_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Off-diagonal pair scores in ten equal bins."""
+    return neighbors.similarity_histogram(_similarity(Tables(spark, root)), 10)
+
+
+def bot_neighbors(spark: SparkSession, root: str) -> DataFrame:
+    """Wallets at least 0.5 similar to a wallet tagged as a bot."""
+    t = Tables(spark, root)
+    return neighbors.bot_neighbors(_similarity(t), neighbors.tagged_wallets(t("wallet_tags")), STRONG)
+
+
+def _monthly(t: Tables) -> DataFrame:
+    tx = t.transactions().where(F.col("date_").isNotNull()).withColumn("month", F.date_format("date_", "yyyy-MM"))
+    e = edge_ops.interaction_rollup_by(tx, "month")
+    return sim.wallet_similarity_by(e, "month", WEIGHT_PERCENTILE, POPULARITY_PERCENTILE, t.deny())
+
+
+def monthly_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """Wallet similarity computed separately for each calendar month."""
+    return _monthly(Tables(spark, root))
+
+
+def similarity_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered pairs whose score changed by at least 0.25 from February to March 2024."""
+    m = _monthly(Tables(spark, root))
+    feb = m.where(F.col("month") == "2024-02").drop("month")
+    mar = m.where(F.col("month") == "2024-03").drop("month")
+    return neighbors.similarity_drift(feb, mar, 0.25)
+
+
+# ---------------------------------------------------------------- feed quality
+
+
+def address_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction rows set aside on landing, with the first failing check."""
+    return quality.split_by_address_check(Tables(spark, root).transactions())[1]
+
+
+def address_case_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses written in more than one letter case."""
+    return quality.address_case_conflicts(Tables(spark, root).transactions())
+
+
+def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction rows delivered more than once, with their number of copies."""
+    return quality.duplicate_rows_report(Tables(spark, root).transactions())
+
+
+def dedup_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The transaction table without exact re-deliveries."""
+    return quality.dedup_transactions(Tables(spark, root).transactions())
+
+
+def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per activity day: rows, rows landed 48 hours or more late, and the longest delay."""
+    return quality.late_rows_report(Tables(spark, root).transactions())
+
+
+def receipt_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Action receipts without re-deliveries."""
+    return quality.receipt_dedup(Tables(spark, root)("receipt_actions"))
+
+
+# ---------------------------------------------------------------- activity
+
+
+def daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rows, wallets, contracts and transactions."""
+    return activity.daily_activity(Tables(spark, root).transactions())
+
+
+def wallet_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per wallet activity profile."""
+    return activity.wallet_profile(Tables(spark, root).transactions())
+
+
+def contract_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per contract usage profile."""
+    return activity.contract_profile(Tables(spark, root).transactions())
+
+
+def daily_export_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Data objects, bytes and clutter per day of 2024-01-01..2024-03-31 and export layout."""
+    return objects.daily_export_inventory(Tables(spark, root)("bucket_objects"), FIRST_DAY, LAST_DAY)
+
+
+# ---------------------------------------------------------------- sources
+
+
+def scan_by_path(spark: SparkSession, root: str) -> DataFrame:
+    """Listed objects whose name contains 'transactions/2024-02-1'."""
+    return objects.scan_by_path(Tables(spark, root)("bucket_objects"), "transactions/2024-02-1").select("path")
+
+
+def scan_transactions_by_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction export objects dated in the 30 days ending 31032024."""
+    listed = Tables(spark, root)("bucket_objects").select("path")
+    return objects.scan_by_dates(listed, "transactions", "31032024", 30)
+
+
+def scan_actions_by_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Action-receipt export objects dated in the 30 days ending 31032024."""
+    listed = Tables(spark, root)("bucket_objects").select("path")
+    return objects.scan_by_dates(listed, "action_receipt_actions", "31032024", 30)
+
+
+def custom_source(spark: SparkSession, root: str) -> DataFrame:
+    """Action receipts conformed to the transaction schema (caller to receiver, measure 1)."""
+    return edge_ops.conform(
+        Tables(spark, root)("receipt_actions"),
+        date_="block_time",
+        from_address="predecessor_account",
+        to_address="receiver_account",
+        tx_count=1,
+    )
+
+
+def date_window(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction rows dated in the 30 days ending 31032024."""
+    return edge_ops.date_window(Tables(spark, root).transactions(), "31032024", 30)
+
+
+def settings_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored run's settings, validated and parsed."""
+    return settings_checks.validate_settings(Tables(spark, root)("job_settings"))
+
+
+def address_dictionaries(spark: SparkSession, root: str) -> DataFrame:
+    """Dense ids of the cleaned wallets and contracts."""
+    return encoding.address_dictionaries(_binary(Tables(spark, root)))
+
+
+def encode_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned binary edges as (wallet id, contract id)."""
+    b = materialize(_binary(Tables(spark, root)))
+    return encoding.encode_edges(b, materialize(encoding.address_dictionaries(b)))
+
+
+def decode_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Shared counts computed on ids, turned back into wallet addresses."""
+    b = materialize(_binary(Tables(spark, root)))
+    dictionaries = materialize(encoding.address_dictionaries(b))
+    pairs = encoding.id_pair_counts(encoding.encode_edges(b, dictionaries))
+    return encoding.decode_pairs(pairs, dictionaries)

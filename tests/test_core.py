@@ -23,14 +23,63 @@ CORE = [
     "cosine_scores",
     "wallet_similarity",
     "contract_similarity",
+    "top_contracts",
+    "cleaning_report",
+    "cutoff_sweep",
+    "pair_load_by_contract",
+    "window_length_sizing",
+    "heavy_wallet_report",
+    "run_summary",
+    "result_wallets",
+    "similar_pairs_above",
+    "top_similar_wallets",
+    "wallet_neighbor_counts",
+    "similarity_histogram",
+    "bot_neighbors",
+    "monthly_similarity",
+    "similarity_drift",
+    "address_quarantine",
+    "address_case_conflicts",
+    "duplicate_rows_report",
+    "dedup_transactions",
+    "late_rows_report",
+    "receipt_dedup",
+    "daily_activity",
+    "wallet_profile",
+    "contract_profile",
+    "daily_export_inventory",
+    "scan_by_path",
+    "scan_transactions_by_dates",
+    "scan_actions_by_dates",
+    "custom_source",
+    "date_window",
+    "address_dictionaries",
+    "encode_edges",
+    "decode_pairs",
 ]
 
 
+PAIR_HEAVY = {
+    "common_contracts",
+    "cosine_scores",
+    "contract_similarity",
+    "wallet_similarity",
+    "run_summary",
+    "similar_pairs_above",
+    "top_similar_wallets",
+    "wallet_neighbor_counts",
+    "similarity_histogram",
+    "bot_neighbors",
+    "monthly_similarity",
+    "similarity_drift",
+    "decode_pairs",
+}
+
 # The odd tables hold nulls, repeated rows and repeated keys; the pair
 # analyses produce about a million rows there, so one of them stands for all.
 CASES = [(n, "sf0.001") for n in CORE] + [
-    (n, "odd") for n in CORE if n not in ("common_contracts", "cosine_scores", "contract_similarity")
-]
+    (n, "odd") for n in CORE if n not in PAIR_HEAVY
+] + [("wallet_similarity", "odd")]
 
 
 @pytest.mark.parametrize("name,scale", CASES)
