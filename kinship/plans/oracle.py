@@ -50,6 +50,16 @@ scores AS (
 
 _WITH = "WITH " + _CLEANING
 
+_SOURCE = "FROM tx_daily\n  WHERE from_address IS NOT NULL AND to_address IS NOT NULL"
+
+
+def similarity_over(source: str, deny: bool = True) -> str:
+    """The standard run's scores over any relation with the transaction columns."""
+    sql = _WITH.replace(_SOURCE, f"FROM ({source})\n  WHERE from_address IS NOT NULL AND to_address IS NOT NULL")
+    if not deny:
+        sql = sql.replace("AND e.to_address NOT IN (SELECT entry FROM deny_contracts)", "")
+    return sql + "SELECT wallet_1, wallet_2, similarity FROM scores"
+
 INTERACTION_ROLLUP = _WITH + "SELECT * FROM edges"
 EDGE_WEIGHT_PERCENTILE = _WITH + "SELECT weight_cutoff FROM cutoffs"
 CONTRACT_POPULARITY = _WITH + "SELECT * FROM popularity"

@@ -357,3 +357,10 @@ def decode_pairs(spark: SparkSession, root: str) -> DataFrame:
     dictionaries = materialize(encoding.address_dictionaries(b))
     pairs = encoding.id_pair_counts(encoding.encode_edges(b, dictionaries))
     return encoding.decode_pairs(pairs, dictionaries)
+
+
+def similarity_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The standard run's scores as flat documents with three text fields."""
+    from kinship.sinks.documents import similarity_documents as documents
+
+    return documents(_similarity(Tables(spark, root)))

@@ -106,7 +106,7 @@ def data_objects(objects: DataFrame, layout: str = "transactions") -> DataFrame:
     parts = F.split(F.col("path"), "/", -1)
     file_name = F.element_at(parts, 4)
     day_text = F.element_at(parts, 3)
-    day = F.try_to_date(day_text, F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(day_text, "yyyy-MM-dd")
     ok = (
         (F.size(parts) == 4)
         & (F.element_at(parts, 1) == NETWORK)
@@ -120,22 +120,6 @@ def data_objects(objects: DataFrame, layout: str = "transactions") -> DataFrame:
     return objects.where(ok).select("path", day.alias("day"), "size_bytes")
 
 
-def _list_below(batches, root: str):
-    import pandas as pd
-    from pyarrow import fs as pafs
-
-    filesystem, base = pafs.FileSystem.from_uri(root)
-    prefix = base.rstrip("/") + "/"
-    for batch in batches:
-        found = []
-        for folder in batch["folder"]:
-            selector = pafs.FileSelector(prefix + folder, recursive=True)
-            for info in filesystem.get_file_info(selector):
-                if info.type == pafs.FileType.File:
-                    found.append(info.path[len(prefix):])
-        yield pd.DataFrame({"path": found}, dtype=object)
-
-
 def file_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every object under ``root`` as a table of root-relative names.
 
@@ -147,6 +131,22 @@ def file_manifest(spark: SparkSession, root: str) -> DataFrame:
     """
     from pyarrow import fs as pafs
 
+    def list_below(batches):
+        # Runs inside tasks; defined here so that it ships with the plan.
+        import pandas as pd
+        from pyarrow import fs as task_fs
+
+        task_filesystem, task_base = task_fs.FileSystem.from_uri(root)
+        task_prefix = task_base.rstrip("/") + "/"
+        for batch in batches:
+            found = []
+            for folder in batch["folder"]:
+                selector = task_fs.FileSelector(task_prefix + folder, recursive=True)
+                for info in task_filesystem.get_file_info(selector):
+                    if info.type == task_fs.FileType.File:
+                        found.append(info.path[len(task_prefix):])
+            yield pd.DataFrame({"path": found}, dtype=object)
+
     filesystem, base = pafs.FileSystem.from_uri(root)
     prefix = base.rstrip("/") + "/"
     top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
@@ -155,6 +155,6 @@ def file_manifest(spark: SparkSession, root: str) -> DataFrame:
     listed = spark.createDataFrame(files, "path string")
     if folders:
         tasks = spark.createDataFrame(folders, "folder string").repartition(len(folders))
-        below = tasks.mapInPandas(lambda it: _list_below(it, root), "path string")
+        below = tasks.mapInPandas(list_below, "path string")
         listed = listed.unionByName(below)
     return listed
