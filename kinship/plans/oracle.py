@@ -391,3 +391,15 @@ JOIN d c ON c.kind = 'contract' AND c.address = b.to_address
 """
 
 DECODE_PAIRS = COMMON_CONTRACTS
+
+SIMILARITY_COMPONENTS = "WITH RECURSIVE " + _CLEANING + """
+, links AS (
+  SELECT wallet_1 AS a, wallet_2 AS b FROM scores WHERE wallet_1 <> wallet_2 AND similarity >= 0.5
+),
+walk AS (
+  SELECT wallet_1 AS node, wallet_1 AS reached FROM (SELECT DISTINCT wallet_1 FROM scores)
+  UNION
+  SELECT w.node, l.b FROM walk w JOIN links l ON l.a = w.reached
+)
+SELECT node AS wallet, MIN(reached) AS component FROM walk GROUP BY node
+"""

@@ -364,3 +364,76 @@ def similarity_documents(spark: SparkSession, root: str) -> DataFrame:
     from kinship.sinks.documents import similarity_documents as documents
 
     return documents(_similarity(Tables(spark, root)))
+
+
+# ---------------------------------------------------------------- graphs
+
+
+def similarity_components(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of wallets linked by similarity of at least 0.5."""
+    from kinship.operators.graph import similarity_components as components
+
+    return components(_similarity(Tables(spark, root)), STRONG)
+
+
+def contract_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """Random-walk rank of each contract in the cleaned wallet-contract graph."""
+    from kinship.operators.graph import contract_pagerank as pagerank
+
+    return pagerank(materialize(_binary(Tables(spark, root))))
+
+
+# ---------------------------------------------------------------- approximate
+
+
+def approx_daily_wallets(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct sending wallets per day."""
+    from kinship.operators import approx
+
+    return approx.approx_daily_wallets(Tables(spark, root).transactions())
+
+
+def approx_edge_weight_percentile(spark: SparkSession, root: str) -> DataFrame:
+    """An approximate 99th percentile of edge weights with bounded rank error."""
+    from kinship.operators import approx
+
+    return approx.approx_edge_weight_percentile(_edges(Tables(spark, root)), WEIGHT_PERCENTILE)
+
+
+def approx_top_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts receiving at least one percent of the transaction rows."""
+    from kinship.operators import approx
+
+    return approx.approx_top_contracts(Tables(spark, root).transactions(), 0.01)
+
+
+# ---------------------------------------------------------------- models
+
+
+def approx_similar_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of distinct wallets with similarity at least 0.8, found by MinHash banding."""
+    from kinship.operators.lsh import approx_similar_pairs as lsh_pairs
+
+    return lsh_pairs(materialize(_binary(Tables(spark, root))), 0.8)
+
+
+def bot_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Bot likelihood of every sending wallet, learned from the wallet tags."""
+    from kinship.operators.learning import bot_classifier as learn
+
+    t = Tables(spark, root)
+    return learn(t.transactions(), t("wallet_tags")).scores
+
+
+def wallet_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Dense wallet and contract vectors of the cleaned interaction matrix."""
+    from kinship.operators.learning import implicit_embeddings
+
+    return implicit_embeddings(materialize(_binary(Tables(spark, root))))
+
+
+def wallet_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Behaviour segments of the cleaned wallets from their contract sets."""
+    from kinship.operators.learning import implicit_embeddings, wallet_clusters as clusters
+
+    return clusters(materialize(implicit_embeddings(materialize(_binary(Tables(spark, root))))))
