@@ -56,10 +56,12 @@ CORE = [
     "address_dictionaries",
     "encode_edges",
     "decode_pairs",
+    "similarity_components",
 ]
 
 
 PAIR_HEAVY = {
+    "similarity_components",
     "common_contracts",
     "cosine_scores",
     "contract_similarity",
