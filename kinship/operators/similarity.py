@@ -128,6 +128,30 @@ def pair_counts(
     With ``group``, pairs are formed only inside each value of that column
     and the actors come back as structs ``(g, v)``.
     """
+    counted, actors, small = pair_counts_by_id(
+        binary, actor, item, group, strategy, broadcast_limit_bytes, block, max_hot_items
+    )
+    return _decode(counted, actors, small)
+
+
+def pair_counts_by_id(
+    binary: DataFrame,
+    actor: str = FROM,
+    item: str = TO,
+    group: str | None = None,
+    strategy: str = "auto",
+    broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    block: int = BLOCK,
+    max_hot_items: int = MAX_HOT_ITEMS,
+) -> tuple[DataFrame, DataFrame, bool]:
+    """``pair_counts`` before the addresses are put back.
+
+    Returns ``(counted, actors, small)``: ``x1, n1, x2, n2, common`` with
+    dense actor ids (ranks by address, so id order is address order), the
+    actor table ``a, n, x``, and whether the actor table is known to be small.
+    In the broadcast plan ``counted`` stays hash-partitioned by ``x1``, so
+    per-actor work on it (top-k, counts) needs no further shuffle.
+    """
     if strategy not in ("auto", "broadcast", "grid"):
         raise ValueError(f"unknown pair strategy {strategy!r}")
     if group is None:
@@ -148,7 +172,9 @@ def pair_counts(
         counted = _broadcast_pairs(en, max(base, math.ceil(pairs / PAIRS_PER_TASK)))
     else:
         counted = _grid_pairs(en, rows, block, max_hot_items)
-    return _decode(counted, actors, small)
+    return counted, actors, small
+
+
 
 
 def common_contracts(binary: DataFrame, **plan) -> DataFrame:
@@ -204,6 +230,47 @@ def wallet_similarity(
     return scores_from_binary(binary_edges(cleaned), **plan)
 
 
+def wallet_similarity_ids(
+    edges: DataFrame,
+    weight_percentile: float | None = None,
+    popularity_percentile: float | None = None,
+    deny=None,
+    **plan,
+) -> tuple[DataFrame, DataFrame, bool]:
+    """``wallet_similarity`` on dense wallet ids: ``(scores, actors, small)``.
+
+    ``scores`` has ``wallet_1, wallet_2`` as ids (ranks by address) and
+    ``similarity``; ``decode_wallets`` turns id columns back into addresses.
+    Lookups that keep few rows per wallet run on ids and decode only what
+    they keep.
+    """
+    from kinship.operators.cleaning import clean_edges
+    from kinship.operators.edges import binary_edges
+
+    stored = materialize(edges.select(FROM, TO, WEIGHT))
+    cleaned = clean_edges(stored, weight_percentile, popularity_percentile, deny)
+    counted, actors, small = pair_counts_by_id(binary_edges(cleaned), **plan)
+    scores = counted.select(
+        F.col("x1").alias("wallet_1"), F.col("x2").alias("wallet_2"), cosine().alias("similarity")
+    )
+    return scores, actors, small
+
+
+def decode_wallets(df: DataFrame, actors: DataFrame, small: bool, columns: list[str]) -> DataFrame:
+    """Replace each id column in ``columns`` with the wallet address."""
+    out = df
+    for c in columns:
+        lookup = actors.select(F.col("x").alias(c), F.col("a").alias(f"_{c}"))
+        out = out.join(F.broadcast(lookup) if small else lookup, c).withColumn(c, F.col(f"_{c}")).drop(f"_{c}")
+    return out
+
+
+def wallet_ids(addresses: DataFrame, column: str, actors: DataFrame) -> DataFrame:
+    """Addresses in ``column`` replaced by their ids; unknown addresses drop out."""
+    lookup = actors.select(F.col("a").alias(column), F.col("x").alias("_x"))
+    return addresses.join(lookup, column).withColumn(column, F.col("_x")).drop("_x")
+
+
 def wallet_similarity_by(
     edges: DataFrame,
     by: str,

@@ -198,30 +198,46 @@ def result_wallets(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- pair lookups
 
 
+def _similarity_ids(t: Tables):
+    # Ids are ranks by address, so id order and comparisons equal address order.
+    return sim.wallet_similarity_ids(_edges(t), WEIGHT_PERCENTILE, POPULARITY_PERCENTILE, t.deny())
+
+
 def similar_pairs_above(spark: SparkSession, root: str) -> DataFrame:
     """Unordered pairs of distinct wallets with similarity at least 0.5."""
-    return neighbors.similar_pairs_above(_similarity(Tables(spark, root)), STRONG)
+    scores, actors, small = _similarity_ids(Tables(spark, root))
+    kept = neighbors.similar_pairs_above(scores, STRONG)
+    return sim.decode_wallets(kept, actors, small, ["wallet_1", "wallet_2"]).select("wallet_1", "wallet_2", "similarity")
 
 
 def top_similar_wallets(spark: SparkSession, root: str) -> DataFrame:
     """Each wallet's ten most similar other wallets."""
-    return neighbors.top_similar_wallets(_similarity(Tables(spark, root)), 10)
+    scores, actors, small = _similarity_ids(Tables(spark, root))
+    top = neighbors.top_similar_wallets(scores, 10)
+    return sim.decode_wallets(top, actors, small, ["wallet_1", "wallet_2"]).select(
+        "wallet_1", "rank", "wallet_2", "similarity"
+    )
 
 
 def wallet_neighbor_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per wallet: neighbours sharing a contract, and strong neighbours."""
-    return neighbors.wallet_neighbor_counts(_similarity(Tables(spark, root)), STRONG)
+    scores, actors, small = _similarity_ids(Tables(spark, root))
+    counts = neighbors.wallet_neighbor_counts(scores, STRONG)
+    return sim.decode_wallets(counts, actors, small, ["wallet"]).select("wallet", "neighbors", "strong_neighbors")
 
 
 def similarity_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Off-diagonal pair scores in ten equal bins."""
-    return neighbors.similarity_histogram(_similarity(Tables(spark, root)), 10)
+    return neighbors.similarity_histogram(_similarity_ids(Tables(spark, root))[0], 10)
 
 
 def bot_neighbors(spark: SparkSession, root: str) -> DataFrame:
     """Wallets at least 0.5 similar to a wallet tagged as a bot."""
     t = Tables(spark, root)
-    return neighbors.bot_neighbors(_similarity(t), neighbors.tagged_wallets(t("wallet_tags")), STRONG)
+    scores, actors, small = _similarity_ids(t)
+    bots = sim.wallet_ids(neighbors.tagged_wallets(t("wallet_tags")), "wallet", actors)
+    found = neighbors.bot_neighbors(scores, bots, STRONG)
+    return sim.decode_wallets(found, actors, small, ["bot_wallet", "wallet"]).select("bot_wallet", "wallet", "similarity")
 
 
 def _monthly(t: Tables) -> DataFrame:
@@ -373,7 +389,9 @@ def similarity_components(spark: SparkSession, root: str) -> DataFrame:
     """Communities of wallets linked by similarity of at least 0.5."""
     from kinship.operators.graph import similarity_components as components
 
-    return components(_similarity(Tables(spark, root)), STRONG)
+    scores, actors, small = _similarity_ids(Tables(spark, root))
+    found = components(scores, STRONG)
+    return sim.decode_wallets(found, actors, small, ["wallet", "component"]).select("wallet", "component")
 
 
 def contract_pagerank(spark: SparkSession, root: str) -> DataFrame:
