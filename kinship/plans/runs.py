@@ -30,8 +30,14 @@ def _edges(t: Tables) -> DataFrame:
     return edge_ops.interaction_rollup(t.transactions())
 
 
+def _stored_edges(t: Tables) -> DataFrame:
+    # The edges feed both cutoffs and the filters; computing them once means
+    # the transactions are scanned once rather than once per consumer.
+    return materialize(_edges(t))
+
+
 def _clean(t: Tables) -> DataFrame:
-    return cleaning.clean_edges(_edges(t), WEIGHT_PERCENTILE, POPULARITY_PERCENTILE, t.deny())
+    return cleaning.clean_edges(_stored_edges(t), WEIGHT_PERCENTILE, POPULARITY_PERCENTILE, t.deny())
 
 
 def _binary(t: Tables) -> DataFrame:
@@ -152,12 +158,12 @@ def top_contracts(spark: SparkSession, root: str) -> DataFrame:
 def cleaning_report(spark: SparkSession, root: str) -> DataFrame:
     """Edges each filter of the standard cleaning removes, and what is left."""
     t = Tables(spark, root)
-    return reports.cleaning_report(_edges(t), WEIGHT_PERCENTILE, POPULARITY_PERCENTILE, t.deny())
+    return reports.cleaning_report(_stored_edges(t), WEIGHT_PERCENTILE, POPULARITY_PERCENTILE, t.deny())
 
 
 def cutoff_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Both cutoffs and what they keep at percentiles 50, 90, 95, 99 and 99.9."""
-    return reports.cutoff_sweep(_edges(Tables(spark, root)))
+    return reports.cutoff_sweep(_stored_edges(Tables(spark, root)))
 
 
 def pair_load_by_contract(spark: SparkSession, root: str) -> DataFrame:
