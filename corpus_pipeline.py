@@ -38,10 +38,11 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """All documents, with personal data and what discloses it replaced in their texts."""
     terms = personal.personal_data(docs).where(F.size("terms") > 0).select("doc_id", "terms")
     terms = stored(terms.dropDuplicates(["doc_id"]), "disclosing-terms")
-    spans = F.concat(personal.entities(F.col("text")), F.coalesce("terms", F.array().cast(personal.SPANS)))
-    hidden = docs.join(terms.select(F.col("doc_id").alias("_doc_id"), F.col("terms").alias("terms")), F.col("doc_id") == F.col("_doc_id"), "left")
-    text = personal.sanitised(F.col("text"), spans)
-    return hidden.select(*(text.alias(c) if c == "text" else F.length(text).cast("long").alias(c) if c == "n_chars" else docs[c] for c in docs.columns))
+    terms = terms.select(F.col("doc_id").alias("doc with terms"), F.col("terms").alias("disclosing terms"))
+    spans = F.concat(personal.entities(docs["text"]), F.coalesce("disclosing terms", F.array().cast(personal.SPANS)))
+    found = docs.join(terms, docs["doc_id"] == F.col("doc with terms"), "left").select(*(docs[c] for c in docs.columns), spans.alias("personal spans"))
+    hidden = found.withColumn("text", personal.sanitised(F.col("text"), F.col("personal spans")))
+    return hidden.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def to_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
