@@ -102,7 +102,7 @@ def disclosing_terms(found: DataFrame, documents: DataFrame, generalise: float =
     own = found.select("doc_id", F.explode(F.array_distinct(F.transform("entities", lambda e: F.concat_ws(":", e["kind"], e["value"])))).alias("entity"))
     alone = own.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
     words = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
-    with_term = words.join(joint.select("term").distinct(), "term").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    with_term = words.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     total = F.lit(float(max(found.count(), 1)))
     content = F.log2(total / F.col("with_entity"))
     mutual = F.log2(total * F.col("both") / (F.col("with_entity") * F.col("with_term")))

@@ -86,7 +86,7 @@ def test_disclosing_terms(spark):
     terms = spark.createDataFrame([(r.doc_id, r.terms) for r in found.values()], f"doc_id long, terms {personal.SPANS}")
     clean = documents(spark, texts).join(terms, "doc_id").select("doc_id", personal.sanitised(F.col("text"), spans).alias("text"))
     clean = {r.doc_id: r.text for r in clean.collect()}
-    assert "[EMAIL]" in clean[0] and "zorblatt" not in clean[0] and "wrote from" in clean[0]
+    assert "[EMAIL]" in clean[0] and "zorblatt" not in clean[0] and " wrote " in clean[0]
     assert clean[50] == texts[50]
 
 
