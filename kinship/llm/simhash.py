@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from kinship.llm.components import linked_nodes
 from kinship.llm.storage import stored
-from kinship.operators.graph import connected_components
 
 BITS = 64
 SEED = 42
@@ -136,9 +136,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance:
     """
     prints = stored(documents.select("doc_id", fingerprint("text", shingle_words).alias("fp")), "fingerprints")
     fps = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    links = stored(near_links(fps, max_distance), "fingerprint-links")
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    groups = connected_components(nodes, links)
+    groups = linked_nodes(near_links(fps, max_distance))
     classes = fps.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     names = classes.groupBy("component").agg(F.min("first").alias("component_id"))
     named = classes.join(names, "component").select("fp", "component_id")
