@@ -1,17 +1,17 @@
 """Byte-level BPE through one global table of distinct words.
 
-`encode` never encodes a word twice. Tasks cut texts into pre-tokens, keep each
-block of texts as positions into the block's own word list, and deal the word
-lists out by a hash of the word. Whoever holds a hash bucket encodes its
-distinct words once and sends the ids back to the blocks that asked, where the positions
-turn them into the ids of each text. `decode` looks every id up in the table of token bytes.
+`encode` never encodes a word twice. Tasks cut texts into pre-tokens and deal the
+distinct ones of each block of texts out by a hash of the word. Whoever holds a hash
+bucket encodes its distinct words once and sends the ids back to the blocks that asked,
+where the positions of the pre-tokens turn them into the ids of each text. `decode` looks every id up in the table of token bytes.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from zlib import crc32
 
@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from kinship.llm.storage import stored
 
 #: How texts split into pre-tokens, each encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,57 +61,63 @@ def _unpacked(data: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(data).read_next_batch()
 
 
-def _pre_tokenised(buckets: int):
-    """Blocks of texts: a row of positions by text, then rows of distinct words by bucket."""
+def _blocks(block: Callable[[int, pa.Array, dict[str, int], list[np.ndarray]], pa.RecordBatch]):
+    """Cut each partition into blocks of texts and yield what ``block`` makes of their pre-tokens.
+
+    It gets the distinct pre-tokens of the block with their places in the order they first
+    occur, and each text as the places of its pre-tokens.
+    """
     find = regex.compile(PATTERN).findall
 
-    def block(name: int, keys: list, texts: list[str | None]) -> Iterator[pa.RecordBatch]:
-        places: dict[str, int] = {}
-        codes, lengths = [], []
-        for text in texts:
-            words = find(text or "")
-            for word in set(words).difference(places):
-                places[word] = len(places)
-            codes.append(np.fromiter(map(places.__getitem__, words), np.int32, len(words)))
-            lengths.append(len(words))
-        by_bucket: list[tuple[list[bytes], list[int]]] = [([], []) for _ in range(buckets)]
-        for place, word in enumerate(places):
-            data = word.encode("utf-8", "replace")
-            words, own = by_bucket[crc32(data) % buckets]
-            words.append(data)
-            own.append(place)
-        rows = [(_TEXTS, _ipc(codes=pa.array(np.concatenate(codes)))), *((b, _ipc(words=_packed(w), places=pa.array(p, pa.int32()))) for b, (w, p) in enumerate(by_bucket) if w)]
-        none = pa.nulls(len(rows) - 1, keys.type)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([name] * len(rows), pa.int64()),
-                pa.array([b for b, _ in rows], pa.int32()),
-                pa.array([d for _, d in rows], pa.binary()),
-                pa.concat_arrays([pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys), pa.array([None] * len(none), pa.list_(keys.type))]),
-                pa.array([lengths, *[None] * len(none)], pa.list_(pa.int32())),
-            ],
-            ["block", "bucket", "data", "keys", "lengths"],
-        )
+    def numbered() -> defaultdict[str, int]:
+        places: defaultdict[str, int] = defaultdict()
+        places.default_factory = places.__len__
+        return places
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, keys, texts, held = TaskContext.get().partitionId() << 32, [], [], 0
+        name, keys, places, texts, held = TaskContext.get().partitionId() << 32, [], numbered(), [], 0
         for batch in batches:
             start = 0
-            column = batch.column(1).to_pylist()
-            for i, text in enumerate(column, 1):
-                texts.append(text)
+            for i, text in enumerate(batch.column(1).to_pylist(), 1):
+                words = find(text or "")
+                texts.append(np.fromiter(map(places.__getitem__, words), "<i4", len(words)))
                 held += len(text or "")
                 if held >= BLOCK_BYTES:
                     keys.append(batch.column(0).slice(start, i - start))
-                    yield from block(name, pa.concat_arrays(keys), texts)
-                    name, keys, texts, held, start = name + 1, [], [], 0, i
+                    yield block(name, pa.concat_arrays(keys), places, texts)
+                    name, keys, places, texts, held, start = name + 1, [], numbered(), [], 0, i
             keys.append(batch.column(0).slice(start))
         if texts:
-            yield from block(name, pa.concat_arrays(keys), texts)
+            yield block(name, pa.concat_arrays(keys), places, texts)
 
     return blocks
 
 
+def _asked(buckets: int):
+    def block(name: int, keys: pa.Array, places: dict[str, int], texts: list[np.ndarray]) -> pa.RecordBatch:
+        lists: list[tuple[list[bytes], list[int]]] = [([], []) for _ in range(buckets)]
+        for word, place in places.items():
+            data = word.encode()
+            words, own = lists[crc32(data) % buckets]
+            words.append(data)
+            own.append(place)
+        rows = [(b, _ipc(words=_packed(w), places=pa.array(p, pa.int32()))) for b, (w, p) in enumerate(lists) if w]
+        return pa.RecordBatch.from_arrays([pa.array([name] * len(rows), pa.int64()), pa.array([b for b, _ in rows], pa.int32()), pa.array([d for _, d in rows], pa.binary())], ["block", "bucket", "data"])
+
+    return _blocks(block)
+
+
+def _positions(name: int, keys: pa.Array, places: dict[str, int], texts: list[np.ndarray]) -> pa.RecordBatch:
+    """One row: the words of a block's texts as places in its word list, byte by byte as that packs best."""
+    planes = np.ascontiguousarray(np.concatenate(texts).view(np.uint8).reshape(-1, 4).T)
+    lengths = pa.array([[len(t) for t in texts]], pa.list_(pa.int32()))
+    held = pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([name], pa.int64()), pa.array([_TEXTS], pa.int32()), pa.array([_ipc(codes=pa.array(planes.ravel()))], pa.binary()), held, lengths, pa.array([len(places)], pa.int32())],
+        ["block", "bucket", "data", "keys", "lengths", "n_words"],
+    )
+
+
 def _encoded(path: str):
     """Word lists in, ids out; rows come sorted by bucket, so each distinct word is encoded once."""
 
@@ -138,8 +143,11 @@ def _reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by block and bucket: the positions of a block, then the ids of its words."""
 
     def texts(head: tuple, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        codes, keys, lengths = head
+        planes, keys, lengths, n_words = head
+        codes = pa.array(np.ascontiguousarray(planes.to_numpy().reshape(4, -1).T).view("<i4").ravel())
         places = np.concatenate([np.array([], np.int32), *(p.column("places").to_numpy() for p in parts)])
+        if len(places) != n_words:
+            raise ValueError("the documents changed between two readings; store them first")
         order = np.empty(len(places), np.int64)
         order[places] = np.arange(len(places))
         words = pa.concat_arrays([_packed([]), *(p.column("ids") for p in parts)]).take(pa.array(order)).take(codes)
@@ -157,7 +165,7 @@ def _reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if name != current and head:
                 yield texts(head, parts)
             if bucket == _TEXTS:
-                head, current, parts = (data.column("codes"), batch.column(3)[i].values, batch.column(4)[i].as_py()), name, []
+                head, current, parts = (data.column("codes"), batch.column(3)[i].values, batch.column(4)[i].as_py(), batch.column(5)[i].as_py()), name, []
             else:
                 parts.append(data)
     if head:
@@ -168,15 +176,15 @@ def encode(documents: DataFrame, ranks: str) -> DataFrame:
     """``doc_id, ids`` of every document: its whole ``text`` under the ranks in the file ``ranks``.
 
     Each match of ``PATTERN`` is encoded on its own; special tokens have no meaning. A null
-    text counts as empty and has no ids. Repeated rows and null ids stay as they are.
+    text counts as empty and has no ids. Repeated rows and null ids stay as they are. The documents
+    are read twice, which moves and stores less than keeping their pre-tokens; they must come the same both times, as those of a table do.
     """
     buckets = max(32, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     key = documents.schema["doc_id"].dataType.simpleString()
-    rows = f"block long, bucket int, data binary, keys array<{key}>, lengths array<int>"
-    blocks = stored(documents.select("doc_id", "text").mapInArrow(_pre_tokenised(buckets), rows), "pre-tokens")
-    words = blocks.where(F.col("bucket") != _TEXTS).select("block", "bucket", "data")
-    ids = words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_encoded(ranks), "block long, bucket int, data binary")
-    parts = blocks.where(F.col("bucket") == _TEXTS).unionByName(ids, allowMissingColumns=True)
+    texts, list_rows = documents.select("doc_id", "text"), "block long, bucket int, data binary"
+    asked = texts.mapInArrow(_asked(buckets), list_rows)
+    ids = asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_encoded(ranks), list_rows)
+    parts = texts.mapInArrow(_blocks(_positions), f"{list_rows}, keys array<{key}>, lengths array<int>, n_words int").unionByName(ids, allowMissingColumns=True)
     return parts.repartition("block").sortWithinPartitions("block", "bucket").mapInArrow(_reassembled, f"doc_id {key}, ids array<int>")
 
 
