@@ -9,8 +9,10 @@ expanding the others.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,8 @@ LEAST_PAIRS = 8
 #: Rounds go on while they shorten the shard by this share.
 LEAST_GAIN = 0.02
 _SLOT_BITS = 20
-_KEPT_WORDS = 1_000_000
+_KEPT_WORDS = 600_000
+_TEXTS_AT_ONCE = 256
 
 SHARD = (
     "part int, shard int, start long, n_ids long, doc_ids array<{key}>, doc_starts array<int>, "
@@ -131,9 +134,12 @@ def text_ids(texts: list[str | None], path: str) -> list[np.ndarray]:
     model, normal, pieces = whole.model.tokenize, whole.normalizer.normalize_str, whole.pre_tokenizer.pre_tokenize_str
     odd = {i: np.array(whole.encode(t, add_special_tokens=False).ids, np.uint32) for i, t in enumerate(texts) if t and any(c in t for c in _ODD)}
     words = [t.lower().split() if t and i not in odd else [] for i, t in enumerate(texts)]
+
+    def encoded(piece: str) -> bytes:
+        return known.get(piece) or array("I", [t.id for t in model(piece)]).tobytes()
+
     for word in set().union(*words).difference(known):
-        parts = _PIECES(word) if word.isascii() else [p for p, _ in pieces(normal(word))]
-        known[word] = np.array([t.id for p in parts for t in model(p)], np.uint32).tobytes()
+        known[word] = b"".join(map(encoded, _PIECES(word) if word.isascii() else [p for p, _ in pieces(normal(word))]))
     return [odd[i] if i in odd else np.frombuffer(b"".join(map(known.__getitem__, w)), np.uint32) for i, w in enumerate(words)]
 
 
@@ -161,7 +167,8 @@ def write_token_archive(documents: DataFrame, path: str, tokenizer: str, end_id:
         for batch in batches:
             kinds = [("part", pa.int32()), ("shard", pa.int32()), ("start", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(batch.column(0).type))]
             kinds += [("doc_starts", pa.list_(pa.int32())), ("first_symbol", pa.int32()), *((n, pa.binary()) for n in ("rules", "lengths", "symbols"))]
-            for doc_id, ids in zip(batch.column(0).to_pylist(), text_ids(batch.column(1).to_pylist(), tokenizer), strict=True):
+            parts = (batch.slice(i, _TEXTS_AT_ONCE) for i in range(0, batch.num_rows, _TEXTS_AT_ONCE))
+            for doc_id, ids in chain.from_iterable(zip(p.column(0).to_pylist(), text_ids(p.column(1).to_pylist(), tokenizer), strict=True) for p in parts):
                 keys.append(doc_id)
                 held.append(np.append(ids, np.uint32(end_id)))
                 size += len(held[-1])
