@@ -126,13 +126,16 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def labelled_rows(rows: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+def labelled_rows(rows: DataFrame, labels: DataFrame, label: str, most: int | None = None) -> DataFrame:
     """``rows`` that have a label and aren't held out, with it as ``label``.
 
-    A document labelled several times counts once, by its largest label.
+    A document labelled several times counts once, by its largest label. With ``most``, that many labels at most are
+    used, chosen by a hash of ``doc_id``; they are then few enough to go to the rows, which stay where they are.
     """
-    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label"))
-    return rows.join(known, "doc_id").where(~held_out(F.col("doc_id")))
+    known = labels.where(F.col(label).isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max(label).alias("label"))
+    if most is not None:
+        known = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return rows.join(known, "doc_id")
 
 
 def quality_model(statistics: DataFrame, labels: DataFrame) -> Discriminant:

@@ -226,6 +226,6 @@ def _logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, float
     return float(beta[0]), float(beta[1])
 
 
-def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """The model of ``labels.toxic``, learned from documents that aren't held out."""
-    return fit_toxicity(labelled_rows(documents.select("doc_id", "text"), labels, "toxic"))
+def toxicity_model(documents: DataFrame, labels: DataFrame, most: int = 50_000) -> ToxicityModel:
+    """The model of ``labels.toxic``, learned from at most ``most`` documents, none of them held out."""
+    return fit_toxicity(labelled_rows(documents.select("doc_id", "text"), labels, "toxic", most))
