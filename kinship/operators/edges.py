@@ -64,6 +64,8 @@ def conform(
     Conforming does not filter: every input row gives one output row.
     """
     date_expr = F.lit(None).cast("date") if date_ is None else F.to_date(F.col(date_))
+    if date_ is not None and df.select(date_).dtypes[0][1] == "timestamp":
+        date_expr = F.date_from_unix_date(F.floor(F.unix_micros(date_) / F.lit(86_400_000_000)).cast("int"))
     if tx_count is None:
         measure = F.lit(1).cast("bigint")
     elif isinstance(tx_count, int):

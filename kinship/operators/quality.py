@@ -76,7 +76,7 @@ def dedup_transactions(tx: DataFrame, columns=TX_COLUMNS) -> DataFrame:
 
 def late_rows_report(tx: DataFrame, late_hours: float = 48.0) -> DataFrame:
     """Per activity day: rows, rows loaded at least ``late_hours`` after the day began, longest delay."""
-    day_start = F.unix_micros(F.to_timestamp(F.col(DATE)))
+    day_start = F.unix_date(DATE) * F.lit(86_400_000_000)
     delay_hours = (F.unix_micros("loaded_at") - day_start) / F.lit(3_600_000_000.0)
     return (
         tx.where(F.col(DATE).isNotNull())

@@ -33,8 +33,6 @@ from kinship.schema import FROM, TO, WEIGHT
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 #: Actors per block when a hot item is split in the grid plan.
 BLOCK = 2048
-#: Most hot items the grid plan keeps in its broadcast block table.
-MAX_HOT_ITEMS = 1_000_000
 #: Pair rows one task of the broadcast plan should count.
 PAIRS_PER_TASK = 4_000_000
 #: Per-row overhead used in the edge size estimate (row header, count, hash slot).
@@ -59,11 +57,11 @@ def _actors(e: DataFrame) -> DataFrame:
     return dense_ids(e.groupBy("a").agg(F.count(F.lit(1)).alias("n")), ["a"], "x")
 
 
-def _edge_stats(e: DataFrame) -> tuple[int, int, int]:
-    """Rows, estimated bytes and pair rows (sum of squared item popularity)."""
+def _edge_stats(e: DataFrame) -> tuple[int, int]:
+    """Estimated bytes and pair rows (sum of squared item popularity)."""
     per_item = e.groupBy("i").agg(
         F.count(F.lit(1)).alias("k"),
-        F.sum(F.length(F.col("i").cast("string"))).alias("chars"),
+        F.sum(F.length(F.col("i").cast("string")) + F.length(F.col("a").cast("string"))).alias("chars"),
     )
     row = per_item.agg(
         F.coalesce(F.sum("k"), F.lit(0)).alias("rows"),
@@ -71,7 +69,7 @@ def _edge_stats(e: DataFrame) -> tuple[int, int, int]:
         F.coalesce(F.sum(F.col("k") * F.col("k")), F.lit(0)).alias("pairs"),
     ).first()
     rows = int(row["rows"])
-    return rows, int(row["chars"]) + ROW_OVERHEAD_BYTES * rows, int(row["pairs"])
+    return int(row["chars"]) + ROW_OVERHEAD_BYTES * rows, int(row["pairs"])
 
 
 def _broadcast_pairs(en: DataFrame, partitions: int) -> DataFrame:
@@ -83,15 +81,14 @@ def _broadcast_pairs(en: DataFrame, partitions: int) -> DataFrame:
     return joined.groupBy("x1", "n1", "x2", "n2").agg(F.count(F.lit(1)).alias("common"))
 
 
-def _grid_pairs(en: DataFrame, rows: int, block: int, max_hot_items: int) -> DataFrame:
-    # At most rows / block items can have more than ``block`` actors, so the
-    # block table below has a proven bound of max_hot_items rows.
-    block = max(block, math.ceil(rows / max_hot_items) if rows else 1)
+def _grid_pairs(en: DataFrame, block: int) -> DataFrame:
+    # The number of hot items grows with the edges, so Spark picks the join
+    # with their block table; the block size is the same at every size.
     popularity = en.groupBy("i").agg(F.count(F.lit(1)).alias("k"))
     hot = popularity.where(F.col("k") > block).select(
         "i", F.ceil(F.col("k") / F.lit(block)).cast("int").alias("b")
     )
-    eb = en.join(F.broadcast(hot), "i", "left").withColumn("b", F.coalesce(F.col("b"), F.lit(1)))
+    eb = en.join(hot, "i", "left").withColumn("b", F.coalesce(F.col("b"), F.lit(1)))
     slot = F.pmod(F.xxhash64("x"), F.col("b")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("b") - 1))
     left = eb.select("i", F.col("x").alias("x1"), F.col("n").alias("n1"), slot.alias("bi"), every.alias("bj"))
@@ -118,7 +115,6 @@ def pair_counts(
     strategy: str = "auto",
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
     block: int = BLOCK,
-    max_hot_items: int = MAX_HOT_ITEMS,
 ) -> DataFrame:
     """Every ordered pair of actors sharing an item, the diagonal included.
 
@@ -129,7 +125,7 @@ def pair_counts(
     and the actors come back as structs ``(g, v)``.
     """
     counted, actors, small = pair_counts_by_id(
-        binary, actor, item, group, strategy, broadcast_limit_bytes, block, max_hot_items
+        binary, actor, item, group, strategy, broadcast_limit_bytes, block
     )
     return _decode(counted, actors, small)
 
@@ -142,7 +138,6 @@ def pair_counts_by_id(
     strategy: str = "auto",
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
     block: int = BLOCK,
-    max_hot_items: int = MAX_HOT_ITEMS,
 ) -> tuple[DataFrame, DataFrame, bool]:
     """``pair_counts`` before the addresses are put back.
 
@@ -160,7 +155,7 @@ def pair_counts_by_id(
         a = F.struct(F.col(group).alias("g"), F.col(actor).alias("v"))
         i = F.struct(F.col(group).alias("g"), F.col(item).alias("v"))
     e = materialize(binary.select(a.alias("a"), i.alias("i")))
-    rows, size, pairs = _edge_stats(e)
+    size, pairs = _edge_stats(e)
     small = size <= broadcast_limit_bytes
     actors = _actors(e)
     # The actor table has no more rows than the edge table just measured.
@@ -171,7 +166,7 @@ def pair_counts_by_id(
         base = int(en.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         counted = _broadcast_pairs(en, max(base, math.ceil(pairs / PAIRS_PER_TASK)))
     else:
-        counted = _grid_pairs(en, rows, block, max_hot_items)
+        counted = _grid_pairs(en, block)
     return counted, actors, small
 
 
