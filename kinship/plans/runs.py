@@ -269,8 +269,10 @@ def similarity_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def address_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Transaction rows set aside on landing, with the first failing check."""
-    return quality.split_by_address_check(Tables(spark, root).transactions())[1]
+    """Land the transactions in two tables, and return the one of rows set aside, with the first failing check."""
+    landed = shared_folder(spark, "landed-transactions")
+    quality.land_transactions(Tables(spark, root).transactions(), f"{landed}/usable", f"{landed}/quarantined")
+    return spark.read.parquet(f"{landed}/quarantined")
 
 
 def address_case_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -284,8 +286,10 @@ def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """The transaction table without exact re-deliveries."""
-    return quality.dedup_transactions(Tables(spark, root).transactions())
+    """Write the transaction table without exact re-deliveries, and return it as written."""
+    path = shared_folder(spark, "deduplicated-transactions")
+    quality.dedup_transactions(Tables(spark, root).transactions()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
