@@ -14,8 +14,9 @@ from pyspark.sql.types import LongType, StringType
 from kinship.llm import bpe, contamination, grammar, lengths, nearest, personal, warc
 from kinship.llm.quality import held_out, quality_model, text_statistics
 from kinship.llm.simhash import near_duplicates
-from kinship.llm.storage import shared_folder, stored
+from kinship.llm.storage import stored
 from kinship.llm.toxicity import toxicity_model
+from kinship.operators.materialize import shared_folder
 
 QUALITY_KEPT = 0.3
 TOXIC = 0.5

@@ -1,17 +1,10 @@
-"""Tables and folders that the driver and all executors share."""
+"""Intermediate tables that the driver and all executors share."""
 
 from __future__ import annotations
 
-from uuid import uuid4
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def shared_folder(spark: SparkSession, label: str) -> str:
-    """A new folder name under ``spark.checkpoint.dir`` (the warehouse where that is unset)."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_stored"
-    return f"{root.rstrip('/')}/{label}-{uuid4().hex}"
+from kinship.operators.materialize import shared_folder
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
