@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from kinship.llm.bpe import PATTERN, tokenizer
+from kinship.llm.storage import stored
 
 #: Lengths are summed in groups of this many first, so no task orders them all.
 _GROUP = 1024
@@ -32,7 +33,7 @@ def length_table(lengths: DataFrame) -> DataFrame:
     the total when every document is cut at this length. Null lengths are left out.
     """
     counts = lengths.where(F.col("n_tokens").isNotNull()).groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents"))
-    counts = counts.withColumn("part", F.floor(F.col("n_tokens") / _GROUP)).withColumn("tokens", F.col("n_tokens") * F.col("documents"))
+    counts = stored(counts, "length-histogram").withColumn("part", F.floor(F.col("n_tokens") / _GROUP)).withColumn("tokens", F.col("n_tokens") * F.col("documents"))
     after = Window.orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = counts.groupBy("part").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))
