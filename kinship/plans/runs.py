@@ -15,10 +15,9 @@ import datetime as dt
 
 from kinship.functions import settings as settings_checks
 from kinship.operators import activity, cleaning, encoding, neighbors, quality, reports
-from kinship.operators.materialize import shared_folder
 from kinship.operators import edges as edge_ops
 from kinship.operators import similarity as sim
-from kinship.operators.materialize import materialize
+from kinship.operators.materialize import materialize, shared_folder
 from kinship.plans.settings import POPULARITY_PERCENTILE, STRONG, WEIGHT_PERCENTILE, Tables
 from kinship.sources import objects
 
