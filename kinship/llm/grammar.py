@@ -110,15 +110,41 @@ def read_range(first: int, rules: np.ndarray, lengths: np.ndarray, symbols: np.n
     return expand(first, rules, symbols[a:b])[skipped : skipped + end - start]
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """A tokenizer and the ids of the words met so far in this process, as bytes."""
-    return Tokenizer.from_file(path), {}
-
-
 #: Characters whose treatment depends on their neighbours, or that count as white space in one library only.
 _ODD = ("\u03a3", "\x1c", "\x1d", "\x1e", "\x1f", "\x85", "<|")
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+").findall
+#: Words of characters before this one, which have no combining marks, are cut into pieces here.
+_LATIN_END = "\u0250"
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
+
+
+class _Words(dict[str, bytes]):
+    """The ids of lower-case words and of their pieces as bytes, each encoded when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.model, self.cut, self.normal = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.normalizer.normalize_str
+        self.letters = {c: "".join(p for p, _ in self.cut(chr(c))) for c in range(ord(_LATIN_END))}
+
+    def _encoded(self, piece: str) -> bytes:
+        return array("I", [t.id for t in self.model(piece)]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            ids = self._encoded(word)
+        elif word.isascii() or max(word) < _LATIN_END:
+            pieces = _PIECES(word)
+            ids = self._encoded(word.translate(self.letters)) if len(pieces) == 1 else b"".join(map(self.__getitem__, pieces))
+        else:
+            ids = b"".join(self._encoded(p) for p, _ in self.cut(self.normal(word)))
+        self[word] = ids
+        return ids
+
+
+@lru_cache(maxsize=2)
+def _words(path: str) -> _Words:
+    """What this process has encoded so far with the tokenizer in the file ``path``."""
+    return _Words(Tokenizer.from_file(path))
 
 
 def text_ids(texts: list[str | None], path: str) -> list[np.ndarray]:
@@ -128,19 +154,16 @@ def text_ids(texts: list[str | None], path: str) -> list[np.ndarray]:
     then encoded one by one, and each distinct one once. Texts with characters whose treatment
     depends on their neighbours go through the tokenizer whole.
     """
-    whole, known = _tokenizer(path)
+    known = _words(path)
     if len(known) > _KEPT_WORDS:
         known.clear()
-    model, normal, pieces = whole.model.tokenize, whole.normalizer.normalize_str, whole.pre_tokenizer.pre_tokenize_str
-    odd = {i: np.array(whole.encode(t, add_special_tokens=False).ids, np.uint32) for i, t in enumerate(texts) if t and any(c in t for c in _ODD)}
-    words = [t.lower().split() if t and i not in odd else [] for i, t in enumerate(texts)]
 
-    def encoded(piece: str) -> bytes:
-        return known.get(piece) or array("I", [t.id for t in model(piece)]).tobytes()
+    def ids(text: str) -> np.ndarray:
+        if any(c in text for c in _ODD):
+            return np.array(known.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.frombuffer(b"".join(map(known.__getitem__, text.lower().split())), np.uint32)
 
-    for word in set().union(*words).difference(known):
-        known[word] = b"".join(map(encoded, _PIECES(word) if word.isascii() else [p for p, _ in pieces(normal(word))]))
-    return [odd[i] if i in odd else np.frombuffer(b"".join(map(known.__getitem__, w)), np.uint32) for i, w in enumerate(words)]
+    return [ids(t or "") for t in texts]
 
 
 def write_token_archive(documents: DataFrame, path: str, tokenizer: str, end_id: int = 1) -> None:

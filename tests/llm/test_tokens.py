@@ -89,3 +89,11 @@ def test_token_archive(spark, scratch_dir, monkeypatch, shard):
 def test_token_archive_of_nothing(spark, scratch_dir):
     grammar.write_token_archive(documents(spark, ["a"]).where("false"), f"{scratch_dir}/none", WORDS)
     assert grammar.read_token_archive(spark, f"{scratch_dir}/none").collect() == []
+
+
+def test_words_are_encoded_as_whole_texts_are():
+    pick = random.Random(5)
+    letters = [*map(chr, range(0x260)), *"ab'sredlvtm0123.,  \n中́€\U0001f600" * 12]
+    texts = ["".join(pick.choices(letters, k=pick.randint(0, 40))) for _ in range(2000)]
+    whole = Tokenizer.from_file(WORDS)
+    assert [i.tolist() for i in grammar.text_ids(texts, WORDS)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
