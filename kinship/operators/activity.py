@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinship.operators.edges import date_window
 from kinship.schema import DATE, FROM, TO
 
 
@@ -27,7 +28,11 @@ def daily_activity(tx: DataFrame) -> DataFrame:
 
 
 def wallet_profile(tx: DataFrame) -> DataFrame:
-    """Per wallet: rows, contracts, transactions, first and last day, active days."""
+    """Per wallet: rows, contracts, transactions, first and last day, active days.
+
+    The days of a wallet are few and gathered in a set; a second distinct count
+    would send every row through the shuffle once more.
+    """
     return (
         tx.where(F.col(FROM).isNotNull())
         .groupBy(FROM)
@@ -37,7 +42,7 @@ def wallet_profile(tx: DataFrame) -> DataFrame:
             _tx_total(),
             F.min(DATE).alias("first_day"),
             F.max(DATE).alias("last_day"),
-            F.count_distinct(DATE).alias("active_days"),
+            F.size(F.collect_set(DATE)).cast("bigint").alias("active_days"),
         )
     )
 
@@ -55,3 +60,12 @@ def contract_profile(tx: DataFrame) -> DataFrame:
             F.max(DATE).alias("last_day"),
         )
     )
+
+
+def power_users(tx: DataFrame, last_day: str, days: int, k: int = 10) -> DataFrame:
+    """Per contract: the ``k`` wallets that sent it most transactions in the window, ties broken by address."""
+    rows = date_window(tx, last_day, days).where(F.col(FROM).isNotNull() & F.col(TO).isNotNull())
+    totals = rows.groupBy(TO, FROM).agg(_tx_total())
+    order = Window.partitionBy(TO).orderBy(F.desc("tx_total"), F.asc(FROM))
+    ranked = totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(TO, F.col("rank").cast("int").alias("rank"), FROM, "tx_total")

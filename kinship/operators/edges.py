@@ -4,13 +4,24 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from kinship.functions.dates import in_window
 from kinship.schema import DATE, FROM, TO, TX_COUNT, WEIGHT
 
 
+def _number(df: DataFrame, column: str) -> Column:
+    """A measure column as it is where it holds fractions, else as bigint."""
+    fractional = isinstance(df.select(column).schema[0].dataType, FractionalType)
+    return F.col(column) if fractional else F.col(column).cast("bigint")
+
+
+def _weight(tx: DataFrame, measure: str) -> Column:
+    return F.coalesce(F.sum(_number(tx, measure)), F.lit(0)).alias(WEIGHT)
+
+
 def interaction_rollup(
     tx: DataFrame,
     measure: str = TX_COUNT,
@@ -20,14 +31,14 @@ def interaction_rollup(
     """One weighted edge per exact (from, to) pair: the sum of ``measure``.
 
     Rows with a null address are dropped; a pair whose measures are all null
-    gets weight 0. Dates and load times play no part. Self-pairs are kept.
+    gets weight 0. Weights are bigint, or fractional if the measure is. Dates and load times play no part. Self-pairs are kept.
     Spark aggregates map-side first, so a hot contract or wallet is combined
     inside each task before the shuffle on the pair.
     """
     return (
         tx.where(F.col(from_col).isNotNull() & F.col(to_col).isNotNull())
         .groupBy(F.col(from_col).alias(FROM), F.col(to_col).alias(TO))
-        .agg(F.coalesce(F.sum(F.col(measure).cast("bigint")), F.lit(0)).cast("bigint").alias(WEIGHT))
+        .agg(_weight(tx, measure))
     )
 
 
@@ -36,7 +47,7 @@ def interaction_rollup_by(tx: DataFrame, by: str, measure: str = TX_COUNT) -> Da
     return (
         tx.where(F.col(FROM).isNotNull() & F.col(TO).isNotNull())
         .groupBy(by, FROM, TO)
-        .agg(F.coalesce(F.sum(F.col(measure).cast("bigint")), F.lit(0)).cast("bigint").alias(WEIGHT))
+        .agg(_weight(tx, measure))
     )
 
 
@@ -71,7 +82,7 @@ def conform(
     elif isinstance(tx_count, int):
         measure = F.lit(tx_count).cast("bigint")
     else:
-        measure = F.col(tx_count).cast("bigint")
+        measure = _number(df, tx_count)
     return df.select(
         date_expr.alias(DATE),
         F.col(from_address).cast("string").alias(FROM),

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
@@ -39,7 +40,7 @@ def wallet_features(tx: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("rows"),
             F.coalesce(F.sum("tx_count"), F.lit(0)).alias("tx_total"),
             F.count_distinct(TO).alias("contracts"),
-            F.count_distinct(DATE).alias("active_days"),
+            F.size(F.collect_set(DATE)).alias("active_days"),
             F.coalesce(F.max("tx_count"), F.lit(0)).alias("max_tx"),
         )
     )
@@ -66,39 +67,38 @@ def wallet_labels(tags: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BotModel:
-    """Scores of every wallet and the areas under the ROC curve."""
+    """Scores of every wallet, and the area under the ROC curve of the tagged ones, each held out once."""
 
     scores: DataFrame
-    holdout_auc: float
-    all_labelled_auc: float
-
-
-def _held_out(column: str, share: float) -> F.Column:
-    # A deterministic pseudo-random split by address.
-    return F.pmod(F.xxhash64(F.col(column), F.lit(20240101)), F.lit(1000)) >= F.lit(int(share * 1000))
-
-
-def bot_classifier(tx: DataFrame, tags: DataFrame, train_share: float = 0.8) -> BotModel:
-    """Learn bot likelihood from tagged wallets; score every sending wallet."""
-    features = materialize(wallet_features(tx))
-    labelled = features.join(wallet_labels(tags), "wallet")
-    train = labelled.where(~_held_out("wallet", train_share))
-    test = labelled.where(_held_out("wallet", train_share))
-    model = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-            RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=100, maxDepth=4, seed=3),
-        ]
-    ).fit(train)
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
-    both_classes = test.select("label").distinct().count() > 1
-    holdout = evaluator.evaluate(model.transform(test)) if both_classes else float("nan")
-    overall = evaluator.evaluate(model.transform(labelled))
-    scored = model.transform(features).select(
-        "wallet", vector_to_array("probability").getItem(1).alias("bot_score")
-    )
-    return BotModel(scored, holdout, overall)
+    held_out_auc: float
+
+
+def bot_classifier(tx: DataFrame, tags: DataFrame, folds: int = 5) -> BotModel:
+    """Learn bot likelihood from tagged wallets; score every sending wallet.
+
+    Wallets fall into ``folds`` parts by a hash of their address. Each part is
+    scored by a model that learned from the tags of the other parts, so no score
+    knows the wallet's own tag. Scores are 0 where no other part has both labels,
+    and the area is NaN where the tags have only one.
+    """
+    fold = F.pmod(F.xxhash64("wallet", F.lit(20240101)), F.lit(folds)).cast("int")
+    known = wallet_features(tx).join(wallet_labels(tags), "wallet", "left").withColumn("fold", fold)
+    features = materialize(known)
+    labelled = features.where(F.col("label").isNotNull())
+    scored = []
+    for k in range(folds):
+        train, part = labelled.where(F.col("fold") != k), features.where(F.col("fold") == k)
+        if train.select("label").distinct().count() < 2:
+            scored.append(part.select("wallet", "label", F.lit(0.0).alias("bot_score")))
+            continue
+        forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=100, maxDepth=4, seed=3)
+        model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(train)
+        scored.append(model.transform(part).select("wallet", "label", vector_to_array("probability")[1].alias("bot_score")))
+    scores = materialize(reduce(DataFrame.unionByName, scored))
+    judged = scores.where(F.col("label").isNotNull())
+    area = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="bot_score")
+    auc = area.evaluate(judged) if judged.select("label").distinct().count() > 1 else float("nan")
+    return BotModel(scores.select("wallet", "bot_score"), auc)
 
 
 def implicit_embeddings(binary: DataFrame, rank: int = 16, iterations: int = 10, reg: float = 0.05, seed: int = 7) -> DataFrame:

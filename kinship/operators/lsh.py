@@ -21,30 +21,23 @@ from kinship.schema import FROM, TO
 
 
 def minhash_signatures(binary: DataFrame, functions: int, seed: int = 17) -> DataFrame:
-    """``a, t, h``: the minimum of hash function t over the items of actor a."""
-    hashed = binary.select(
-        F.col(FROM).alias("a"),
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(t).alias("t"), F.xxhash64(F.col(TO), F.lit(seed + 7919 * t)).alias("h"))
-                    for t in range(functions)
-                ]
-            )
-        ).alias("s"),
-    )
-    return hashed.groupBy("a", F.col("s.t").alias("t")).agg(F.min("s.h").alias("h"))
+    """``a, signature``: the minimum of each hash function over the items of actor a."""
+    least = [F.min(F.xxhash64(F.col(TO), F.lit(seed + 7919 * t))) for t in range(functions)]
+    return binary.groupBy(F.col(FROM).alias("a")).agg(F.array(*least).alias("signature"))
 
 
 def candidate_pairs(signatures: DataFrame, bands: int, rows: int) -> DataFrame:
-    """Actor pairs (a1 < a2) agreeing on all ``rows`` hashes of at least one band."""
-    banded = signatures.withColumn("band", (F.col("t") / rows).cast("int")).where(F.col("band") < bands)
-    keys = banded.groupBy("a", "band").agg(F.sort_array(F.collect_list(F.struct("t", "h"))).alias("key"))
-    keys = keys.select("a", "band", F.xxhash64(F.col("key")).alias("bucket"), "key")
-    left = keys.select(F.col("a").alias("a1"), "band", "bucket", F.col("key").alias("k1"))
-    right = keys.select(F.col("a").alias("a2"), "band", "bucket", F.col("key").alias("k2"))
-    joined = left.join(right, ["band", "bucket"]).where((F.col("a1") < F.col("a2")) & (F.col("k1") == F.col("k2")))
-    return joined.select("a1", "a2").distinct()
+    """Actor pairs (a1 < a2) agreeing on all ``rows`` hashes of at least one band.
+
+    Only distinct signatures meet in the bands, so actors with the same items are
+    paired once and not once per band.
+    """
+    keys = [F.struct(F.lit(b).alias("band"), F.slice("signature", b * rows + 1, rows).alias("key")) for b in range(bands)]
+    banded = signatures.select("signature").distinct().select("signature", F.inline(F.array(*keys)))
+    left, right = (banded.withColumnRenamed("signature", s) for s in ("s1", "s2"))
+    alike = left.join(right, ["band", "key"]).select("s1", "s2").distinct()
+    first, second = (signatures.select(F.col("a").alias(f"a{i}"), F.col("signature").alias(f"s{i}")) for i in (1, 2))
+    return alike.join(first, "s1").join(second, "s2").where("a1 < a2").select("a1", "a2")
 
 
 def approx_similar_pairs(binary: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 3) -> DataFrame:

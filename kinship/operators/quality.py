@@ -93,3 +93,16 @@ def late_rows_report(tx: DataFrame, late_hours: float = 48.0) -> DataFrame:
 def receipt_dedup(actions: DataFrame) -> DataFrame:
     """One row per (receipt_id, action_index); copies of one action are equal throughout."""
     return actions.dropDuplicates(["receipt_id", "action_index"])
+
+
+def land_daily_batches(tx: DataFrame, batches_path: str, undated_path: str, fmt: str = "parquet") -> None:
+    """Combine all deliveries of a day into one batch per ``date_``; rows without a date go to their own table unchanged.
+
+    Exact re-deliveries count once, other deliveries of a pair add up. Both tables
+    are replaced whole, so a rerun leaves the same batches. Large days are split over several files.
+    """
+    once = tx.where(F.col(DATE).isNotNull()).select(*TX_COLUMNS).distinct()
+    count = F.coalesce(F.sum("tx_count"), F.lit(0)).cast("bigint").alias("tx_count")
+    batches = once.groupBy(DATE, FROM, TO).agg(count).hint("rebalance", DATE)
+    batches.write.mode("overwrite").partitionBy(DATE).format(fmt).save(batches_path)
+    tx.where(F.col(DATE).isNull()).write.mode("overwrite").format(fmt).save(undated_path)

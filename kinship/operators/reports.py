@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinship.functions.dates import in_window
 from kinship.functions.percentile import percentiles_from_histogram, value_histogram
 from kinship.operators import cleaning
-from kinship.operators.edges import date_window, interaction_rollup
-from kinship.schema import FROM, TO, WEIGHT
+from kinship.operators.edges import date_window
+from kinship.operators.materialize import materialize
+from kinship.schema import DATE, FROM, TO, WEIGHT
 
 
 def top_contracts(popularity: DataFrame, k: int = 10) -> DataFrame:
@@ -103,9 +107,17 @@ def pair_load_by_contract(binary: DataFrame) -> DataFrame:
     )
 
 
-def window_sizing(tx: DataFrame, last_day: str, days: int, weight_percentile, popularity_percentile, deny) -> DataFrame:
-    """Edges, cutoffs, what cleaning leaves and the pair load for one window."""
-    edges = interaction_rollup(date_window(tx, last_day, days))
+def window_edges(tx: DataFrame, last_day: str, lengths: Sequence[int]) -> dict[int, DataFrame]:
+    """The rolled-up edges of each window length, from one scan of the transactions."""
+    inside = {d: in_window(DATE, last_day, d) for d in lengths}
+    sums = [F.sum(F.when(w, F.coalesce("tx_count", F.lit(0)))).alias(f"w{d}") for d, w in inside.items()]
+    rows = date_window(tx, last_day, max(lengths)).where(F.col(FROM).isNotNull() & F.col(TO).isNotNull())
+    edges = materialize(rows.groupBy(FROM, TO).agg(*sums))
+    return {d: edges.where(F.col(f"w{d}").isNotNull()).select(FROM, TO, F.col(f"w{d}").alias(WEIGHT)) for d in lengths}
+
+
+def window_sizing(edges: DataFrame, days: int, weight_percentile, popularity_percentile, deny) -> DataFrame:
+    """Edges, cutoffs, what cleaning leaves and the pair load for the edges of one window."""
     wc = cleaning.edge_weight_percentile(edges, weight_percentile)
     pc = cleaning.contract_popularity_percentile(edges, popularity_percentile)
     clean = cleaning.clean_edges(edges, weight_percentile, popularity_percentile, deny)

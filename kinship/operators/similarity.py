@@ -72,27 +72,27 @@ def _edge_stats(e: DataFrame) -> tuple[int, int]:
     return int(row["chars"]) + ROW_OVERHEAD_BYTES * rows, int(row["pairs"])
 
 
-def _broadcast_pairs(en: DataFrame, partitions: int) -> DataFrame:
+def _broadcast_pairs(first: DataFrame, en: DataFrame, partitions: int) -> DataFrame:
     # Hash-partition the (small) edge table by actor id; the pair rows built
     # from it then stay in their task, and the count needs no exchange.
-    left = en.repartition(partitions, "x").select("i", F.col("x").alias("x1"), F.col("n").alias("n1"))
+    left = first.repartition(partitions, "x").select("i", F.col("x").alias("x1"), F.col("n").alias("n1"))
     right = en.select("i", F.col("x").alias("x2"), F.col("n").alias("n2"))
     joined = left.join(F.broadcast(right), "i")
     return joined.groupBy("x1", "n1", "x2", "n2").agg(F.count(F.lit(1)).alias("common"))
 
 
-def _grid_pairs(en: DataFrame, block: int) -> DataFrame:
+def _grid_pairs(first: DataFrame, en: DataFrame, block: int) -> DataFrame:
     # The number of hot items grows with the edges, so Spark picks the join
     # with their block table; the block size is the same at every size.
     popularity = en.groupBy("i").agg(F.count(F.lit(1)).alias("k"))
     hot = popularity.where(F.col("k") > block).select(
         "i", F.ceil(F.col("k") / F.lit(block)).cast("int").alias("b")
     )
-    eb = en.join(hot, "i", "left").withColumn("b", F.coalesce(F.col("b"), F.lit(1)))
+    blocks = lambda edges: edges.join(hot, "i", "left").withColumn("b", F.coalesce(F.col("b"), F.lit(1)))
     slot = F.pmod(F.xxhash64("x"), F.col("b")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("b") - 1))
-    left = eb.select("i", F.col("x").alias("x1"), F.col("n").alias("n1"), slot.alias("bi"), every.alias("bj"))
-    right = eb.select("i", F.col("x").alias("x2"), F.col("n").alias("n2"), slot.alias("bj"), every.alias("bi"))
+    left = blocks(first).select("i", F.col("x").alias("x1"), F.col("n").alias("n1"), slot.alias("bi"), every.alias("bj"))
+    right = blocks(en).select("i", F.col("x").alias("x2"), F.col("n").alias("n2"), slot.alias("bj"), every.alias("bi"))
     joined = left.join(right, ["i", "bi", "bj"])
     return joined.groupBy("x1", "n1", "x2", "n2").agg(F.count(F.lit(1)).alias("common"))
 
@@ -115,6 +115,7 @@ def pair_counts(
     strategy: str = "auto",
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
     block: int = BLOCK,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Every ordered pair of actors sharing an item, the diagonal included.
 
@@ -125,7 +126,7 @@ def pair_counts(
     and the actors come back as structs ``(g, v)``.
     """
     counted, actors, small = pair_counts_by_id(
-        binary, actor, item, group, strategy, broadcast_limit_bytes, block
+        binary, actor, item, group, strategy, broadcast_limit_bytes, block, only
     )
     return _decode(counted, actors, small)
 
@@ -138,12 +139,15 @@ def pair_counts_by_id(
     strategy: str = "auto",
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
     block: int = BLOCK,
+    only: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, bool]:
     """``pair_counts`` before the addresses are put back.
 
     Returns ``(counted, actors, small)``: ``x1, n1, x2, n2, common`` with
     dense actor ids (ranks by address, so id order is address order), the
     actor table ``a, n, x``, and whether the actor table is known to be small.
+    ``only`` (one column ``a`` of addresses) keeps the pairs whose first actor
+    is listed; the others are left out before the join.
     In the broadcast plan ``counted`` stays hash-partitioned by ``x1``, so
     per-actor work on it (top-k, counts) needs no further shuffle.
     """
@@ -162,11 +166,12 @@ def pair_counts_by_id(
     en = e.join(F.broadcast(actors) if small else actors, "a")
     if strategy == "auto":
         strategy = "broadcast" if small else "grid"
+    first = en if only is None else en.join(only.select("a"), "a", "left_semi")
     if strategy == "broadcast":
         base = int(en.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counted = _broadcast_pairs(en, max(base, math.ceil(pairs / PAIRS_PER_TASK)))
+        counted = _broadcast_pairs(first, en, max(base, math.ceil(pairs / PAIRS_PER_TASK)))
     else:
-        counted = _grid_pairs(en, block)
+        counted = _grid_pairs(first, en, block)
     return counted, actors, small
 
 
@@ -260,12 +265,6 @@ def decode_wallets(df: DataFrame, actors: DataFrame, small: bool, columns: list[
     return out
 
 
-def wallet_ids(addresses: DataFrame, column: str, actors: DataFrame) -> DataFrame:
-    """Addresses in ``column`` replaced by their ids; unknown addresses drop out."""
-    lookup = actors.select(F.col("a").alias(column), F.col("x").alias("_x"))
-    return addresses.join(lookup, column).withColumn(column, F.col("_x")).drop("_x")
-
-
 def wallet_similarity_by(
     edges: DataFrame,
     by: str,

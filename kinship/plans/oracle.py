@@ -403,3 +403,52 @@ walk AS (
 )
 SELECT node AS wallet, MIN(reached) AS component FROM walk GROUP BY node
 """
+
+CONTRACT_POWER_USERS = """
+SELECT to_address, CAST(rank AS INT) AS rank, from_address, tx_total FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY to_address ORDER BY tx_total DESC, from_address) AS rank
+  FROM (SELECT to_address, from_address, CAST(COALESCE(SUM(tx_count), 0) AS BIGINT) AS tx_total
+        FROM tx_daily
+        WHERE date_ BETWEEN DATE '2024-03-02' AND DATE '2024-03-31'
+          AND from_address IS NOT NULL AND to_address IS NOT NULL
+        GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+CONTRACT_RECOMMENDATIONS = _WITH + """
+SELECT wallet, CAST(rank AS INT) AS rank, contract, score FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY wallet ORDER BY score DESC, contract) AS rank
+  FROM (SELECT s.wallet_1 AS wallet, b.to_address AS contract, ROUND(SUM(s.similarity), 9) AS score
+        FROM scores s JOIN binary_edges b ON b.from_address = s.wallet_2
+        WHERE s.wallet_1 <> b.to_address
+          AND NOT EXISTS (SELECT 1 FROM edges e WHERE e.from_address = s.wallet_1 AND e.to_address = b.to_address)
+        GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+DAILY_BATCH_MERGE = """
+SELECT date_, from_address, to_address, CAST(COALESCE(SUM(tx_count), 0) AS BIGINT) AS tx_count
+FROM (SELECT DISTINCT * FROM tx_daily WHERE date_ IS NOT NULL)
+GROUP BY ALL
+"""
+
+TOKEN_FLOW_JOB = r"""
+WITH calls AS (
+  SELECT DISTINCT ON (receipt_id, action_index) *
+  FROM receipt_actions
+), objects AS (
+  SELECT receiver_account AS token, predecessor_account AS sender, CAST(args_json AS JSON) AS args
+  FROM calls
+  WHERE UPPER(action_kind) = 'FUNCTION_CALL' AND method_name IN ('ft_transfer', 'ft_transfer_call')
+    AND CASE WHEN json_valid(args_json) THEN json_type(args_json) = 'OBJECT' ELSE FALSE END
+), transfers AS (
+  SELECT token, sender, args->>'receiver_id' AS receiver, CAST(args->>'amount' AS DECIMAL(38, 0)) AS amount
+  FROM objects
+  WHERE json_type(args, 'receiver_id') = 'VARCHAR' AND args->>'receiver_id' <> ''
+    AND regexp_full_match(args->>'amount', '[0-9]{1,30}')
+)
+SELECT token, account, CAST(SUM(sent) AS DECIMAL(38, 0)) AS sent, CAST(SUM(received) AS DECIMAL(38, 0)) AS received
+FROM (SELECT token, sender AS account, amount AS sent, 0 AS received FROM transfers
+      UNION ALL SELECT token, receiver, 0, amount FROM transfers)
+GROUP BY ALL
+"""

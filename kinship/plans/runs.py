@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import datetime as dt
+import logging
 
 from kinship.functions import settings as settings_checks
-from kinship.operators import activity, cleaning, encoding, neighbors, quality, reports
+from kinship.operators import activity, cleaning, encoding, neighbors, quality, reports, tokens
 from kinship.operators import edges as edge_ops
 from kinship.operators import similarity as sim
 from kinship.operators.materialize import materialize, shared_folder
 from kinship.plans.settings import POPULARITY_PERCENTILE, STRONG, WEIGHT_PERCENTILE, Tables
 from kinship.sources import objects
 
+log = logging.getLogger(__name__)
+
 #: The activity period the inventory report covers.
 FIRST_DAY = dt.date(2024, 1, 1)
 LAST_DAY = dt.date(2024, 3, 31)
@@ -70,13 +73,13 @@ def contract_popularity_percentile(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_heavy_edges(spark: SparkSession, root: str) -> DataFrame:
     """Edges at most as heavy as the 99th percentile of weights."""
-    e = _edges(Tables(spark, root))
+    e = _stored_edges(Tables(spark, root))
     return cleaning.drop_heavy_edges(e, cleaning.edge_weight_percentile(e, WEIGHT_PERCENTILE))
 
 
 def contract_keep_set(spark: SparkSession, root: str) -> DataFrame:
     """Contracts whose popularity is at most the 99th percentile."""
-    e = _edges(Tables(spark, root))
+    e = _stored_edges(Tables(spark, root))
     return cleaning.contract_keep_set(
         cleaning.contract_popularity(e), cleaning.contract_popularity_percentile(e, POPULARITY_PERCENTILE)
     )
@@ -84,7 +87,7 @@ def contract_keep_set(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_popular_contracts(spark: SparkSession, root: str) -> DataFrame:
     """Edges whose contract is in the keep set."""
-    e = _edges(Tables(spark, root))
+    e = _stored_edges(Tables(spark, root))
     keep = cleaning.contract_keep_set(
         cleaning.contract_popularity(e), cleaning.contract_popularity_percentile(e, POPULARITY_PERCENTILE)
     )
@@ -100,7 +103,7 @@ def drop_denied_contracts(spark: SparkSession, root: str) -> DataFrame:
 def keep_set_minus_denied(spark: SparkSession, root: str) -> DataFrame:
     """The keep set without the denied contracts."""
     t = Tables(spark, root)
-    e = _edges(t)
+    e = _stored_edges(t)
     keep = cleaning.contract_keep_set(
         cleaning.contract_popularity(e), cleaning.contract_popularity_percentile(e, POPULARITY_PERCENTILE)
     )
@@ -174,9 +177,10 @@ def pair_load_by_contract(spark: SparkSession, root: str) -> DataFrame:
 def window_length_sizing(spark: SparkSession, root: str) -> DataFrame:
     """Cutoffs, cleaning and pair load for windows of 7, 14, 30 and 91 days ending 2024-03-31."""
     t = Tables(spark, root)
+    windows = reports.window_edges(t.transactions(), "31032024", (7, 14, 30, 91))
     parts = [
-        reports.window_sizing(t.transactions(), "31032024", d, WEIGHT_PERCENTILE, POPULARITY_PERCENTILE, t.deny())
-        for d in (7, 14, 30, 91)
+        reports.window_sizing(edges, days, WEIGHT_PERCENTILE, POPULARITY_PERCENTILE, t.deny())
+        for days, edges in windows.items()
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -186,14 +190,17 @@ def window_length_sizing(spark: SparkSession, root: str) -> DataFrame:
 
 def heavy_wallet_report(spark: SparkSession, root: str) -> DataFrame:
     """Wallets losing edges to the heavy-edge filter."""
-    e = _edges(Tables(spark, root))
+    e = _stored_edges(Tables(spark, root))
     return reports.heavy_wallet_report(e, cleaning.edge_weight_percentile(e, WEIGHT_PERCENTILE))
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Cutoffs, cleaned wallets and contracts, and scored pairs of the standard run."""
     t = Tables(spark, root)
-    return reports.run_summary(_edges(t), _clean(t), _similarity(t), WEIGHT_PERCENTILE, POPULARITY_PERCENTILE)
+    edges = _stored_edges(t)
+    clean = materialize(cleaning.clean_edges(edges, WEIGHT_PERCENTILE, POPULARITY_PERCENTILE, t.deny()))
+    scores = sim.scores_from_binary(edge_ops.binary_edges(clean))
+    return reports.run_summary(edges, clean, scores, WEIGHT_PERCENTILE, POPULARITY_PERCENTILE)
 
 
 def result_wallets(spark: SparkSession, root: str) -> DataFrame:
@@ -204,9 +211,9 @@ def result_wallets(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- pair lookups
 
 
-def _similarity_ids(t: Tables):
+def _similarity_ids(t: Tables, **plan):
     # Ids are ranks by address, so id order and comparisons equal address order.
-    return sim.wallet_similarity_ids(_edges(t), WEIGHT_PERCENTILE, POPULARITY_PERCENTILE, t.deny())
+    return sim.wallet_similarity_ids(_edges(t), WEIGHT_PERCENTILE, POPULARITY_PERCENTILE, t.deny(), **plan)
 
 
 def similar_pairs_above(spark: SparkSession, root: str) -> DataFrame:
@@ -240,14 +247,23 @@ def similarity_histogram(spark: SparkSession, root: str) -> DataFrame:
 def bot_neighbors(spark: SparkSession, root: str) -> DataFrame:
     """Wallets at least 0.5 similar to a wallet tagged as a bot."""
     t = Tables(spark, root)
-    scores, actors, small = _similarity_ids(t)
-    bots = sim.wallet_ids(neighbors.tagged_wallets(t("wallet_tags")), "wallet", actors)
-    found = neighbors.bot_neighbors(scores, bots, STRONG)
+    bots = neighbors.tagged_wallets(t("wallet_tags"))
+    scores, actors, small = _similarity_ids(t, only=bots.select(F.col("wallet").alias("a")))
+    found = neighbors.bot_neighbors(scores, STRONG)
     return sim.decode_wallets(found, actors, small, ["bot_wallet", "wallet"]).select("bot_wallet", "wallet", "similarity")
 
 
-def _monthly(t: Tables) -> DataFrame:
-    tx = t.transactions().where(F.col("date_").isNotNull()).withColumn("month", F.date_format("date_", "yyyy-MM"))
+def contract_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Each wallet's ten most used contracts of similar wallets that it never called."""
+    t = Tables(spark, root)
+    edges = _stored_edges(t)
+    clean = cleaning.clean_edges(edges, WEIGHT_PERCENTILE, POPULARITY_PERCENTILE, t.deny())
+    return neighbors.contract_recommendations(edge_ops.binary_edges(clean), edges, 10)
+
+
+def _monthly(t: Tables, first: dt.date | None = None) -> DataFrame:
+    tx = t.transactions().where(F.col("date_").isNotNull() if first is None else F.col("date_") >= F.lit(first))
+    tx = tx.withColumn("month", F.date_format("date_", "yyyy-MM"))
     e = edge_ops.interaction_rollup_by(tx, "month")
     return sim.wallet_similarity_by(e, "month", WEIGHT_PERCENTILE, POPULARITY_PERCENTILE, t.deny())
 
@@ -259,7 +275,7 @@ def monthly_similarity(spark: SparkSession, root: str) -> DataFrame:
 
 def similarity_drift(spark: SparkSession, root: str) -> DataFrame:
     """Ordered pairs whose score changed by at least 0.25 from February to March 2024."""
-    m = _monthly(Tables(spark, root))
+    m = materialize(_monthly(Tables(spark, root), dt.date(2024, 2, 1)))
     feb = m.where(F.col("month") == "2024-02").drop("month")
     mar = m.where(F.col("month") == "2024-03").drop("month")
     return neighbors.similarity_drift(feb, mar, 0.25)
@@ -292,6 +308,14 @@ def dedup_transactions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def daily_batch_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Write one daily batch per activity day from the hourly deliveries, and return the batches as written."""
+    landed = shared_folder(spark, "daily-batches")
+    quality.land_daily_batches(Tables(spark, root).transactions(), f"{landed}/batches", f"{landed}/undated")
+    batches = spark.read.schema("from_address string, to_address string, tx_count bigint, date_ date").parquet(f"{landed}/batches")
+    return batches.select("date_", "from_address", "to_address", "tx_count")
+
+
 def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Per activity day: rows, rows landed 48 hours or more late, and the longest delay."""
     return quality.late_rows_report(Tables(spark, root).transactions())
@@ -320,6 +344,18 @@ def contract_profile(spark: SparkSession, root: str) -> DataFrame:
     return activity.contract_profile(Tables(spark, root).transactions())
 
 
+def contract_power_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per contract, the ten wallets that sent it most transactions in the 30 days ending 31032024."""
+    return activity.power_users(Tables(spark, root).transactions(), "31032024", 30, 10)
+
+
+def token_flow_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write decoded and undecodable token transfers, and total what each account sent and received per token."""
+    landed = shared_folder(spark, "token-transfers")
+    tokens.land_transfers(Tables(spark, root)("receipt_actions"), f"{landed}/decoded", f"{landed}/undecoded")
+    return tokens.token_totals(spark.read.parquet(f"{landed}/decoded"))
+
+
 def daily_export_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Data objects, bytes and clutter per day of 2024-01-01..2024-03-31 and export layout."""
     return objects.daily_export_inventory(Tables(spark, root)("bucket_objects"), FIRST_DAY, LAST_DAY)
@@ -446,11 +482,16 @@ def approx_similar_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bot_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Bot likelihood of every sending wallet, learned from the wallet tags."""
+    """Bot likelihood of every sending wallet, learned from the tags of other wallets.
+
+    Logs the area under the ROC curve over the tagged wallets.
+    """
     from kinship.operators.learning import bot_classifier as learn
 
     t = Tables(spark, root)
-    return learn(t.transactions(), t("wallet_tags")).scores
+    model = learn(t.transactions(), t("wallet_tags"))
+    log.info("held-out area under the curve of the bot scores: %.3f", model.held_out_auc)
+    return model.scores
 
 
 def wallet_embeddings(spark: SparkSession, root: str) -> DataFrame:

@@ -8,11 +8,16 @@ data: transactions and action receipts.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from functools import reduce
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinship.functions.dates import window_bounds
+from kinship.operators.materialize import materialize
 
 #: Export layouts that hold data, as the second path piece names them.
 LAYOUTS = ("transactions", "action_receipt_actions")
@@ -125,36 +130,22 @@ def file_manifest(spark: SparkSession, root: str) -> DataFrame:
 
     Spark's file sources skip names starting with '.' or '_' and some skip
     empty files, so objects are listed with Arrow's file systems (local,
-    HDFS, S3, GCS, ...), which see every object. Only the first level of the
-    tree is listed on the driver; each top-level folder is then listed
-    recursively inside a Spark task.
+    HDFS, S3, GCS, ...), which see every object. The tree is listed level by
+    level: tasks share the folders of a level, and no names pass the driver.
     """
-    from pyarrow import fs as pafs
 
-    def list_below(batches):
-        # Runs inside tasks; defined here so that it ships with the plan.
-        import pandas as pd
-        from pyarrow import fs as task_fs
-
-        task_filesystem, task_base = task_fs.FileSystem.from_uri(root)
-        task_prefix = task_base.rstrip("/") + "/"
+    def children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, base = fs.FileSystem.from_uri(root)
+        base = base.rstrip("/")
         for batch in batches:
-            found = []
-            for folder in batch["folder"]:
-                selector = task_fs.FileSelector(task_prefix + folder, recursive=True)
-                for info in task_filesystem.get_file_info(selector):
-                    if info.type == task_fs.FileType.File:
-                        found.append(info.path[len(task_prefix):])
-            yield pd.DataFrame({"path": found}, dtype=object)
-
-    filesystem, base = pafs.FileSystem.from_uri(root)
-    prefix = base.rstrip("/") + "/"
-    top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
-    files = [(i.path[len(prefix):],) for i in top if i.type == pafs.FileType.File]
-    folders = [(i.path[len(prefix):],) for i in top if i.type == pafs.FileType.Directory]
-    listed = spark.createDataFrame(files, "path string")
-    if folders:
-        tasks = spark.createDataFrame(folders, "folder string").repartition(len(folders))
-        below = tasks.mapInPandas(list_below, "path string")
-        listed = listed.unionByName(below)
-    return listed
+            for folder in batch["path"]:
+                below = store.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
+                names = [i.path[len(base) + 1 :] for i in below]
+                yield pd.DataFrame({"path": names, "is_folder": [i.type == fs.FileType.Directory for i in below]})
+
+    folders, levels = spark.createDataFrame([("",)], "path string"), []
+    while not folders.isEmpty():
+        spread = folders.repartition(spark.sparkContext.defaultParallelism, "path")
+        levels.append(materialize(spread.mapInPandas(children, "path string, is_folder boolean")))
+        folders = levels[-1].where("is_folder").select("path")
+    return reduce(DataFrame.unionByName, levels).where("NOT is_folder").select("path")

@@ -57,10 +57,15 @@ CORE = [
     "encode_edges",
     "decode_pairs",
     "similarity_components",
+    "contract_power_users",
+    "contract_recommendations",
+    "daily_batch_merge",
+    "token_flow_job",
 ]
 
 
 PAIR_HEAVY = {
+    "contract_recommendations",
     "similarity_components",
     "common_contracts",
     "cosine_scores",

@@ -57,9 +57,10 @@ def test_minhash_pairs_are_exact_and_nearly_complete(spark):
 
 def test_bot_scores_rank_tagged_bots_first(spark):
     t = Tables(spark, data_root("sf0.1"))
+    small = Tables(spark, data_root("sf0.01"))
+    assert bot_classifier(small.transactions(), small("wallet_tags")).held_out_auc >= 0.85
     model = bot_classifier(t.transactions(), t("wallet_tags"))
-    assert model.all_labelled_auc >= 0.85
-    assert model.holdout_auc >= 0.85
+    assert model.held_out_auc >= 0.85
     scores = model.scores
     assert scores.count() == t.transactions().where(F.col("from_address").isNotNull()).select("from_address").distinct().count()
     assert scores.where((F.col("bot_score") < 0) | (F.col("bot_score") > 1)).count() == 0
