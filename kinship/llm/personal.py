@@ -3,7 +3,8 @@
 Patterns find e-mail and IP addresses, card and phone numbers. What is found is a
 protected entity. A term beside it discloses it as far as knowing the term raises the
 entity's probability: pointwise mutual information over the information content of the entity, both
-estimated from co-occurrence in the whole corpus. Terms over one threshold are generalised,
+estimated from co-occurrence in the whole corpus. Most personal data stands in one document
+only, so counts are smoothed rather than cut off. Terms over one threshold are generalised,
 those over a higher one removed.
 """
 
@@ -89,15 +90,16 @@ def _beside(text: Column, entity: Column) -> Column:
     return F.concat(moved(whole, start + F.length(left) - F.length(whole)), moved(kept, entity["end"]))
 
 
-def disclosing_terms(found: DataFrame, documents: DataFrame, generalise: float = 0.7, remove: float = 0.9, support: int = 3) -> DataFrame:
+def disclosing_terms(found: DataFrame, documents: DataFrame, generalise: float = 0.7, remove: float = 0.9) -> DataFrame:
     """``doc_id, terms``: the places of terms that disclose an entity of their document, as kind ``term`` or ``removed``.
 
-    ``found`` has ``doc_id, entities, near`` from `personal_data`. Counts are documents of the whole corpus; a pair
-    seen in fewer than ``support`` of them is no evidence.
+    ``found`` has ``doc_id, entities, near`` from `personal_data`. Counts are documents of the whole corpus. The
+    probability of an entity given a term is taken as if one more document had the term without the
+    entity, so what was seen once tells less than what was seen often.
     """
     near = found.where(F.size("near") > 0).select("doc_id", F.inline("near"))
     near = near.select("doc_id", "entity", "start", "end", F.lower("value").alias("term"))
-    joint = near.select("doc_id", "entity", "term").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= support)
+    joint = near.select("doc_id", "entity", "term").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
     joint = stored(joint, "term-pairs")
     own = found.select("doc_id", F.explode(F.array_distinct(F.transform("entities", lambda e: F.concat_ws(":", e["kind"], e["value"])))).alias("entity"))
     alone = own.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
@@ -105,7 +107,7 @@ def disclosing_terms(found: DataFrame, documents: DataFrame, generalise: float =
     with_term = words.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     total = F.lit(float(max(found.count(), 1)))
     content = F.log2(total / F.col("with_entity"))
-    mutual = F.log2(total * F.col("both") / (F.col("with_entity") * F.col("with_term")))
+    mutual = F.log2(total * F.col("both") / (F.col("with_entity") * (F.col("with_term") + 1)))
     told = joint.join(alone, "entity").join(with_term, "term").withColumn("told", F.when(content > 0, mutual / content).otherwise(0.0)).where(F.col("told") >= generalise)
     kind = F.when(F.col("told") >= remove, "removed").otherwise("term").alias("kind")
     spans = near.join(told.select("entity", "term", "told"), ["entity", "term"]).groupBy("doc_id", "start", "end").agg(F.max("told").alias("told"), F.first("term").alias("value"))

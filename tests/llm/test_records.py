@@ -90,6 +90,16 @@ def test_disclosing_terms(spark):
     assert clean[50] == texts[50]
 
 
+def test_terms_disclose_entities_of_one_or_two_documents(spark):
+    # Invented names and addresses.
+    texts = [f"{prose(1, 20)} quillfeather wrote from one@example.org {prose(2, 20)}"]
+    texts += [f"{prose(i, 20)} ombersley wrote from two@example.org {prose(i + 9, 20)}" for i in (3, 4)]
+    texts += [f"{prose(i, 30)} wrote from {prose(i + 99, 9)}" for i in range(100, 300)]
+    found = {r.doc_id: {t.value for t in r.terms} for r in personal.personal_data(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(3)] == [{"quillfeather"}, {"ombersley"}, {"ombersley"}]
+    assert not any(found[i] for i in range(3, len(texts)))
+
+
 @pytest.mark.parametrize("blocks", [(8192, 1024), (40, 3)])
 def test_top_products_match_all_products(spark, blocks):
     pick = np.random.default_rng(2)
