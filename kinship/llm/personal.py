@@ -5,11 +5,13 @@ protected entity. A term beside it discloses it as far as knowing the term raise
 entity's probability: pointwise mutual information over the information content of the entity, both
 estimated from co-occurrence in the whole corpus. Most personal data stands in one document
 only, so counts are smoothed rather than cut off. Terms over one threshold are generalised,
-those over a higher one removed.
+those over a higher one removed, wherever they stand in the document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,21 +25,24 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Terms are words of some length within this many characters of an entity.
+#: A term is beside an entity if it stands within this many characters of it in some place. Any rare word of a long text
+#: shares a document with the entity by chance, and looks as telling as a name does; few do so this near.
 REACH = 60
-_TERM = r"[\p{L}\p{N}]{4,}"
+#: Terms are words of any length, compared in lower case.
+_TERM, _BETWEEN = r"[\p{L}\p{N}]+", r"[^\p{L}\p{N}]+"
 _SPAN = "array<struct<start:int,end:int,value:string>>"
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """``start, end, value`` of all matches, in code points, ``end`` exclusive."""
+def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """``start, end, value`` of all matches whose value is ``wanted``, in code points, ``end`` exclusive."""
     values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value")))).alias("found"))
+        more = F.concat(state["found"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))))
+        return F.struct(end.alias("at"), F.when(wanted(pair["value"]), more).otherwise(state["found"]).alias("found"))
 
     pairs = F.zip_with(values, F.slice(gaps, 1, F.size(values)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
     nothing = F.array().cast(_SPAN)
@@ -79,62 +84,58 @@ def entities(text: Column) -> Column:
     return F.concat(*each.values())
 
 
+def _terms(text: Column | str) -> Column:
+    """The distinct terms of each whole text."""
+    return F.array_remove(F.array_distinct(F.transform(F.split(text, _BETWEEN), F.lower)), "")
+
+
 def _beside(text: Column, entity: Column) -> Column:
-    """Terms near one entity, with their places in the text; words cut by the edge don't count."""
+    """The distinct terms near one entity; words cut by the edge don't count."""
     start = F.greatest(entity["start"] - REACH, F.lit(0))
     left = F.substring(text, start + 1, entity["start"] - start)
     whole = F.when(start > 0, F.regexp_replace(left, r"^[\p{L}\p{N}]+", "")).otherwise(left)
     right = F.substring(text, entity["end"] + 1, F.lit(REACH + 1))
     kept = F.when(F.length(right) > REACH, F.regexp_replace(right, r"[\p{L}\p{N}]+$", "")).otherwise(right)
-    moved = lambda side, by: F.transform(matches(side, _TERM), lambda m: F.struct((m["start"] + by).alias("start"), (m["end"] + by).alias("end"), m["value"].alias("value")))
-    return F.concat(moved(whole, start + F.length(left) - F.length(whole)), moved(kept, entity["end"]))
+    return _terms(F.concat(whole, F.lit(" "), kept))
 
 
 def disclosing_terms(found: DataFrame, documents: DataFrame, generalise: float = 0.7, remove: float = 0.9) -> DataFrame:
-    """``doc_id, terms``: the places of terms that disclose an entity of their document, as kind ``term`` or ``removed``.
+    """``row, disclosing, removed``: the terms that disclose an entity of their document, and those of them to remove.
 
-    ``found`` has ``doc_id, entities, near`` from `personal_data`. Counts are documents of the whole corpus. The
+    ``found`` has ``row, near`` from `personal_data`. Counts are documents of the whole corpus. The
     probability of an entity given a term is taken as if one more document had the term without the
     entity, so what was seen once tells less than what was seen often.
     """
-    near = found.where(F.size("near") > 0).select("doc_id", F.inline("near"))
-    near = near.select("doc_id", "entity", "start", "end", F.lower("value").alias("term"))
-    joint = near.select("doc_id", "entity", "term").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
-    joint = stored(joint, "term-pairs")
-    own = found.select("doc_id", F.explode(F.array_distinct(F.transform("entities", lambda e: F.concat_ws(":", e["kind"], e["value"])))).alias("entity"))
-    alone = own.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
-    words = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
-    with_term = words.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    near = found.select("row", F.inline("near"))
+    alone = near.select("row", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
+    near = near.select("row", "entity", F.explode("terms").alias("term")).distinct()
+    joint = near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
+    with_term = documents.select(F.explode(_terms("text")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     total = F.lit(float(max(found.count(), 1)))
     content = F.log2(total / F.col("with_entity"))
     mutual = F.log2(total * F.col("both") / (F.col("with_entity") * (F.col("with_term") + 1)))
     told = joint.join(alone, "entity").join(with_term, "term").withColumn("told", F.when(content > 0, mutual / content).otherwise(0.0)).where(F.col("told") >= generalise)
-    kind = F.when(F.col("told") >= remove, "removed").otherwise("term").alias("kind")
-    spans = near.join(told.select("entity", "term", "told"), ["entity", "term"]).groupBy("doc_id", "start", "end").agg(F.max("told").alias("told"), F.first("term").alias("value"))
-    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(kind, "start", "end", "value"))).cast(SPANS).alias("terms"))
+    most = near.join(told.select("entity", "term", "told"), ["entity", "term"]).groupBy("row", "term").agg(F.max("told").alias("told"))
+    return most.groupBy("row").agg(F.collect_list("term").alias("disclosing"), F.collect_list(F.when(F.col("told") >= remove, F.col("term"))).alias("removed"))
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
-    """``doc_id, entities, terms`` of every document: personal data, and the terms that disclose it.
+    """``doc_id, entities, terms`` of every document: personal data, and every place of the terms that disclose it.
 
-    Terms that overlap an entity are left to it. A document without personal data has no terms either.
+    Terms have kind ``term``, or ``removed`` where generalising them is not enough. Places that overlap an
+    entity are left to it. A document without personal data has no terms either.
     """
-    spans = entities(F.col("text"))
-    found = documents.select("doc_id", "text", spans.alias("entities"))
-    text = F.coalesce("text", F.lit(""))
-    clear = lambda t, all_: ~F.exists(all_, lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"]))
-    near = F.flatten(
-        F.transform(
-            "entities",
-            lambda e: F.transform(
-                F.filter(_beside(text, e), lambda t: clear(t, F.col("entities"))),
-                lambda t: F.struct(F.concat_ws(":", e["kind"], e["value"]).alias("entity"), t["start"].alias("start"), t["end"].alias("end"), t["value"].alias("value")),
-            ),
-        )
-    )
-    found = stored(found.select("doc_id", "entities", F.when(F.size("entities") > 0, near).alias("near")), "personal-data")
-    terms = disclosing_terms(found, documents)
-    return found.select("doc_id", "entities").join(terms, "doc_id", "left").withColumn("terms", F.coalesce("terms", F.array().cast(SPANS)))
+    found = documents.select("doc_id", "text", entities(F.col("text")).alias("entities"))
+    near = F.transform("entities", lambda e: F.struct(F.concat_ws(":", e["kind"], e["value"]).alias("entity"), _beside(F.col("text"), e).alias("terms")))
+    private = lambda column: F.when(F.size("entities") > 0, column)
+    found = found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "entities", private(near).alias("near"), private(F.col("text")).alias("text"))
+    found = stored(found, "personal-data")
+    places = matches(F.col("text"), _TERM, lambda value: F.array_contains("disclosing", F.lower(value)))
+    clear = F.filter(places, lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
+    kind = lambda t: F.when(F.array_contains("removed", F.lower(t["value"])), "removed").otherwise("term")
+    terms = F.transform(clear, lambda t: F.struct(kind(t).alias("kind"), t["start"], t["end"], t["value"])).cast(SPANS)
+    terms = F.when(F.col("disclosing").isNotNull(), F.sort_array(terms)).otherwise(F.array().cast(SPANS))
+    return found.join(disclosing_terms(found, documents), "row", "left").select("doc_id", "entities", terms.alias("terms"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:

@@ -100,6 +100,16 @@ def test_terms_disclose_entities_of_one_or_two_documents(spark):
     assert not any(found[i] for i in range(3, len(texts)))
 
 
+def test_disclosing_terms_are_marked_in_the_whole_text(spark):
+    # Invented names and an address.
+    far = prose(1, 60)
+    text = f"Bo Quillfeather, one@example.org {far} quillfeather {far} BO {far} QUILLFEATHER"
+    others = [f"{prose(i, 60)}" for i in range(100, 300)]
+    found = {r.doc_id: r for r in personal.personal_data(documents(spark, [text, *others])).collect()}
+    names = [m.span() for m in re.finditer(r"(?i)\b(quillfeather|bo)\b", text)]
+    assert sorted((t.start, t.end) for t in found[0].terms) == names and len(names) == 5
+
+
 @pytest.mark.parametrize("blocks", [(8192, 1024), (40, 3)])
 def test_top_products_match_all_products(spark, blocks):
     pick = np.random.default_rng(2)
