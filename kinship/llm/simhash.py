@@ -91,9 +91,9 @@ def _ball_links(fps: DataFrame, max_distance: int) -> DataFrame:
     """Links among ``fps`` that connect all within ``max_distance``, without listing pairs.
 
     Two fingerprints are that near only if some point lies within half the
-    distance of both. Every fingerprint is listed under each such point; those
-    under one point are all near each other, and link to the smallest of them. No point
-    holds more fingerprints than a ball has points.
+    distance of both, rounded down for one of them and up for the other. Every fingerprint
+    is listed under each such point; those at most the distance rounded down away are near all
+    under that point, which link to the smallest of them. No point holds more fingerprints than a ball has points.
     """
     half = (max_distance + 1) // 2
     masks = np.array([sum(1 << b for b in bits) for n in range(half + 1) for bits in combinations(range(BITS), n)], np.uint64).view(np.int64)
@@ -104,8 +104,8 @@ def _ball_links(fps: DataFrame, max_distance: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(masks ^ fp), pa.array(np.full(len(masks), fp))], ["point", "fp"])
 
     held = fps.select("fp").mapInArrow(points, "point long, fp long").groupBy("point").agg(F.collect_set("fp").alias("near")).where(F.size("near") > 1)
-    links = held.select(F.array_min("near").alias("src"), F.explode("near").alias("dst")).where("src != dst").distinct()
-    return links.where(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_distance)
+    inner = F.filter("near", lambda fp: F.bit_count(fp.bitwiseXOR(F.col("point"))) <= max_distance // 2)
+    return held.select(F.array_min(inner).alias("src"), F.explode("near").alias("dst")).where("src != dst").distinct()
 
 
 def near_links(fps: DataFrame, max_distance: int = 4, crowded: int = 4096) -> DataFrame:

@@ -62,6 +62,18 @@ def test_links_connect_what_all_pairs_connect(spark, crowded, distance):
     assert name == expected
 
 
+def test_links_of_an_odd_distance_survive_smaller_fingerprints_between(spark):
+    a = 0xFFF << 50
+    b = a ^ 7
+    # Beside every point between a and b lies a smaller fingerprint that is near one of them only.
+    between = [end ^ 1 << i ^ 3 << (50 + 2 * i + 6 * k) for k, end in enumerate((a, b)) for i in range(3)]
+    links = simhash.near_links(spark.createDataFrame([(m,) for m in (a, b, *between)], "fp long"), 3, 0).collect()
+    linked = {a}
+    for _ in range(8):
+        linked |= {m for link in links if linked & set(link) for m in link}
+    assert linked == {a, b, *between}
+
+
 def test_fingerprint_of_empty_table(spark):
     assert simhash.near_duplicates(documents(spark, ["a"]).where("false")).collect() == []
 
