@@ -22,10 +22,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest ``doc_id``."""
-    found = simhash.near_duplicates(docs)
-    copies = stored(found.where("doc_id != component_id").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti")
+    """One row of each group of near copies: one with the smallest ``doc_id``, or with a null one if all are null.
+
+    Rows count one by one, also where they share a ``doc_id`` or have none.
+    """
+    rows = stored(docs.withColumn("row key", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("row key").alias("row"))
+    found = simhash.near_duplicates(rows.select(key.alias("doc_id"), "text"))
+    copies = stored(found.where("doc_id.row != component_id.row").select(F.col("doc_id.row").alias("row key")), "copies")
+    return rows.join(copies, "row key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,11 +41,12 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data and what discloses it replaced in their texts."""
-    terms = personal.personal_data(docs).where(F.size("terms") > 0).select("doc_id", "terms")
+    key = F.xxhash64(docs["doc_id"], docs["text"])  # places hold for one text, and ids may repeat
+    terms = personal.personal_data(docs.select(key.alias("doc_id"), "text")).where(F.size("terms") > 0).select("doc_id", "terms")
     terms = stored(terms.dropDuplicates(["doc_id"]), "disclosing-terms")
     terms = terms.select(F.col("doc_id").alias("doc with terms"), F.col("terms").alias("disclosing terms"))
     spans = F.concat(personal.entities(docs["text"]), F.coalesce("disclosing terms", F.array().cast(personal.SPANS)))
-    found = docs.join(terms, docs["doc_id"] == F.col("doc with terms"), "left").select(*(docs[c] for c in docs.columns), spans.alias("personal spans"))
+    found = docs.join(terms, key == F.col("doc with terms"), "left").select(*(docs[c] for c in docs.columns), spans.alias("personal spans"))
     hidden = found.withColumn("text", personal.sanitised(F.col("text"), F.col("personal spans")))
     return hidden.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
