@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from kinship.llm import bpe, contamination, grammar, lengths, nearest, personal, warc
+from kinship.llm import bpe, contamination, grammar, languages, lengths, nearest, personal, vector_codes, warc
 from kinship.llm.quality import held_out, quality_model, text_statistics
 from kinship.llm.simhash import near_duplicates
 from kinship.llm.storage import stored
@@ -20,6 +20,8 @@ from kinship.operators.materialize import shared_folder
 
 QUALITY_KEPT = 0.3
 TOXIC = 0.5
+#: A table of error sums by label is broadcast up to this many rows.
+LABELS_BROADCAST = 100_000
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -132,3 +134,25 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     rows = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), found.alias("found"))
     score = F.col("found.score")
     return rows.select("doc_id", "held_out", score.alias("score"), (score >= TOXIC).cast("int").alias("predicted"), F.col("found.passages").alias("passages"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as eight codes of four bits, and what they lose, per vector and per label."""
+    table = _table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    vectors = stored(vector_codes.whole_components(table, "embedding", 4096).select("vec_id", "label", "x"), "whole-components")
+    books = vector_codes.learn_codebooks(vectors, "vec_id")
+    found = stored(vectors.select("vec_id", "label", vector_codes.codes("x", books).alias("found")).select("vec_id", "label", "found.*"), "vector-codes")
+    errors = stored(found.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of"), "label-errors")
+    errors = F.broadcast(errors) if errors.count() <= LABELS_BROADCAST else errors
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    digest = F.lit(vector_codes.codebooks_sha256(books)).alias("codebooks_sha256")
+    return found.join(errors, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", code.alias("code"), "error", "label_error", digest)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document and the languages of its passages, learned from those that aren't held out."""
+    documents = _table(spark, folder, "documents")
+    aside = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = languages.language_model(documents.where(~F.coalesce(aside, F.lit(False))).select("text", "lang"))
+    rows = documents.select("doc_id", aside.alias("held_out"), model.label("text").alias("found"))
+    return rows.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"), F.col("found.passages").alias("passages"))
