@@ -29,6 +29,8 @@ from pyspark.sql.types import BinaryType
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text in one block, unless a single text is longer.
 BLOCK_BYTES = 12_000_000
+#: Texts in one batch of results.
+TEXTS_AT_ONCE = 256
 _TEXTS = -1
 
 
@@ -172,12 +174,27 @@ def _reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield texts(head, parts)
 
 
-def encode(documents: DataFrame, ranks: str) -> DataFrame:
+def _in_small_batches(then: Callable[[pa.RecordBatch], pa.RecordBatch] | None):
+    """`_reassembled` in batches of few texts, each handed to ``then`` while it is in the task that made it."""
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _reassembled(batches):
+            for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(i, TEXTS_AT_ONCE)
+                yield part if then is None else then(part)
+
+    return texts
+
+
+def encode(documents: DataFrame, ranks: str, then: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None, columns: str = "ids array<int>") -> DataFrame:
     """``doc_id, ids`` of every document: its whole ``text`` under the ranks in the file ``ranks``.
 
     Each match of ``PATTERN`` is encoded on its own; special tokens have no meaning. A null
     text counts as empty and has no ids. Repeated rows and null ids stay as they are. The documents
     are read twice, which moves and stores less than keeping their pre-tokens; they must come the same both times, as those of a table do.
+
+    ``then`` may turn Arrow batches of ``doc_id, ids`` into others of ``doc_id`` and ``columns``. That spares a second Python
+    process per core, which would take the ids over.
     """
     buckets = max(32, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     key = documents.schema["doc_id"].dataType.simpleString()
@@ -185,23 +202,28 @@ def encode(documents: DataFrame, ranks: str) -> DataFrame:
     asked = texts.mapInArrow(_asked(buckets), list_rows)
     ids = asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_encoded(ranks), list_rows)
     parts = texts.mapInArrow(_blocks(_positions), f"{list_rows}, keys array<{key}>, lengths array<int>, n_words int").unionByName(ids, allowMissingColumns=True)
-    return parts.repartition("block").sortWithinPartitions("block", "bucket").mapInArrow(_reassembled, f"doc_id {key}, ids array<int>")
+    return parts.repartition("block").sortWithinPartitions("block", "bucket").mapInArrow(_in_small_batches(then), f"doc_id {key}, {columns}")
+
+
+def decoded(rows: pa.Array, ranks: str) -> pa.Array:
+    """The bytes that each list of ids stands for; ids without a token, and null ones, stand for none."""
+    table = _by_id(ranks)
+    found = rows.flatten().to_numpy(zero_copy_only=False)
+    found = np.where((found >= 0) & (found < len(table) - 1), found, len(table) - 1).astype(np.int64)
+    tokens = table.take(pa.array(found))
+    byte = np.frombuffer(tokens.buffers()[1], np.int64) if len(tokens) else np.zeros(1, np.int64)
+    sizes = np.array([0, *(len(r) if r.is_valid else 0 for r in rows)], np.int64)
+    ends = byte[np.cumsum(sizes)]
+    data = memoryview(tokens.buffers()[2]) if len(tokens) else b""
+    return pa.array([bytes(data[a:b]) if r.is_valid else None for r, a, b in zip(rows, ends, ends[1:], strict=False)], pa.binary())
 
 
 def decode(ids: Column | str, ranks: str) -> Column:
-    """The bytes that each array of ids stands for; ids without a token, and null ones, stand for none."""
+    """`decoded` as a column."""
 
     @F.arrow_udf(returnType=BinaryType())
     def of(rows: pa.Array) -> pa.Array:
-        table = _by_id(ranks)
-        found = rows.flatten().to_numpy(zero_copy_only=False)
-        found = np.where((found >= 0) & (found < len(table) - 1), found, len(table) - 1).astype(np.int64)
-        tokens = table.take(pa.array(found))
-        byte = np.frombuffer(tokens.buffers()[1], np.int64) if len(tokens) else np.zeros(1, np.int64)
-        sizes = np.array([0, *(len(r) if r.is_valid else 0 for r in rows)], np.int64)
-        ends = byte[np.cumsum(sizes)]
-        data = memoryview(tokens.buffers()[2]) if len(tokens) else b""
-        return pa.array([bytes(data[a:b]) if r.is_valid else None for r, a, b in zip(rows, ends, ends[1:], strict=False)], pa.binary())
+        return decoded(rows, ranks)
 
     return of(ids)
 

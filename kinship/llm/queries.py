@@ -9,7 +9,7 @@ from zlib import crc32
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType
 
 from kinship.llm import bpe, contamination, grammar, languages, lengths, nearest, personal, vector_codes, warc
 from kinship.llm.quality import held_out, quality_model, text_statistics
@@ -37,7 +37,7 @@ def page_transactions(spark: SparkSession, folder: str) -> DataFrame:
     path = shared_folder(spark, "archives")
     warc.write_archives(_table(spark, folder, "pages"), path)
     captures = warc.assemble(stored(warc.read_archives(spark, path, payloads=False), "archive-records"))
-    page = lambda text: F.regexp_extract(text, r"(\d+)", 1).cast("long")
+    page = lambda text: F.regexp_extract(text, r"(?:page-id: |capture:)(-?\d+)", 1).try_cast("long")
     told = F.col("metadata")[0]["payload"].cast("string")
     return captures.select(
         page(told).alias("page_id"),
@@ -80,24 +80,18 @@ def token_archive(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), _ids_crc32("ids").alias("ids_crc32"))
 
 
-def _ids_sha256(ids: Column | str) -> Column:
-    @F.arrow_udf(returnType=StringType())
-    def of(rows: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(r.values.to_numpy().astype("<u4")).hexdigest() for r in rows])
-
-    return of(ids)
-
-
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE ids of every document and the bytes they decode to, as digests."""
     ranks = _tokenizer_file("byte_bpe_50k.tiktoken")
-    found = bpe.encode(_table(spark, folder, "documents"), ranks)
-    return found.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
-    )
+
+    def digests(batch: pa.RecordBatch) -> pa.RecordBatch:
+        doc_id, ids = batch.columns
+        sizes = pa.array([len(r) for r in ids], pa.int64())
+        own = pa.array([hashlib.sha256(r.values.to_numpy().astype("<u4")).hexdigest() for r in ids], pa.string())
+        back = pa.array([hashlib.sha256(t.as_buffer()).hexdigest() for t in bpe.decoded(ids, ranks)], pa.string())
+        return pa.RecordBatch.from_arrays([doc_id, sizes, own, back], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return bpe.encode(_table(spark, folder, "documents"), ranks, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def context_limits(spark: SparkSession, folder: str) -> DataFrame:
