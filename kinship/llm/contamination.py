@@ -1,14 +1,14 @@
 """Documents that hold passages of benchmark items.
 
-Windows as long as an item are compared with it by SimHash: fingerprints within the
-radius agree in at least one of more blocks than the radius has bits, so an equality
-join on blocks finds them all, and the exact similarity of the weighted shingles decides.
-Windows that share no shingle with any item have similarity 0; the others are
-found by looking only every few words, as often as a similar window can't evade.
+A similar passage shares most shingles with its item, so every few words a shingle is looked up, and windows as long
+as the item are tried wherever enough of them match, in whatever order. Such a window and its item are compared
+by SimHash: fingerprints within the radius agree in at least one of more blocks than the radius has bits, so an equality
+join on item and block finds them all. The exact similarity of the weighted shingles decides.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,8 @@ from kinship.llm.storage import stored
 
 #: An index of benchmark shingles up to this many rows is broadcast; a larger one is joined by shuffling.
 BROADCAST_ROWS = 2_000_000
+#: Shingles are looked up at least every so many words; the more are, the fewer windows come into question.
+MOST_STEPS = 2
 
 
 def words(text: Column) -> Column:
@@ -33,19 +35,26 @@ def shingles(own: Column, size: int, step: int = 1) -> Column:
 
 
 def _simhash(hashes: Column) -> Column:
-    """64-bit fingerprint: a bit is set if it is set in over half of the hashes, repeats included."""
+    """64-bit fingerprint: a bit is set if it is set in over half of the hashes, repeats included.
 
-    def bit(b: Column) -> Column:
-        ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.call_function("shiftrightunsigned", h, b).bitwiseAND(F.lit(1)).cast("int"))
-        return F.when(ones * 2 > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long"))
+    One sum counts two bits, 32 apart.
+    """
+    nothing = F.lit(0).cast("long")
+
+    def pair(low: int) -> Column:
+        ones = F.aggregate(hashes, nothing, lambda n, h: n + F.shiftrightunsigned(h, low).bitwiseAND(F.lit(0x1_0000_0001)))
+        bit = lambda n, at: F.when(F.shiftrightunsigned(n, at).bitwiseAND(F.lit(0xFFFF_FFFF)) * 2 > F.size(hashes), F.lit(1).cast("long")).otherwise(nothing)
+        return F.element_at(F.transform(F.array(ones), lambda n: F.shiftleft(bit(n, 0), low).bitwiseOR(F.shiftleft(bit(n, 32), low + 32))), 1)
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda out, b: out.bitwiseOR(bit(b)))
+    return reduce(Column.bitwiseOR, map(pair, range(32)))
 
 
 def _similarity(a: Column, b: Column) -> Column:
     """Weighted Jaccard similarity, each distinct shingle weighing as often as it occurs."""
     times = lambda rows, x: F.size(F.filter(rows, lambda y: y == x))
-    shared = F.aggregate(F.array_intersect(a, b), F.lit(0), lambda n, x: n + F.least(times(a, x), times(b, x)))
+    weighted = F.aggregate(F.array_intersect(a, b), F.lit(0), lambda n, x: n + F.least(times(a, x), times(b, x)))
+    once = F.size(F.array_distinct(a)) == F.size(a)
+    shared = F.when(once, F.size(F.array_intersect(a, b))).otherwise(weighted)
     return shared / (F.size(a) + F.size(b) - shared)
 
 
@@ -59,35 +68,54 @@ def safe_step(fewest: int, similarity: float) -> int:
     return next((k for k in range(8, 1, -1) if all(n // k > floor(missing * n + 1e-9) for n in sizes)), 1)
 
 
+def _starts(places: Column, n: Column, step: int, similarity: float) -> Column:
+    """Where windows of ``n`` shingles may begin that hold enough of the matches at ``places`` (ascending) to be similar.
+
+    Of such a window's shingles all but a few match, and so do those of them that were looked up.
+    """
+    fewest = F.least(F.floor(n / step) - F.floor(n * (1 - similarity) / (1 + similarity) + 1e-9), F.floor(n * similarity / step)) - 1
+    need = F.greatest(fewest, F.lit(1)).cast("int")
+
+    def around(i: Column) -> Column:
+        first, last = F.get(places, i), F.get(places, i + need - 1)
+        return F.when(last - first < n, F.sequence(F.greatest(last - n + 1, F.lit(0)), first)).otherwise(F.array().cast("array<int>"))
+
+    some = F.when(F.size(places) >= need, F.transform(F.sequence(F.lit(0), F.greatest(F.size(places) - need, F.lit(0))), around))
+    return F.array_distinct(F.flatten(F.coalesce(some, F.array().cast("array<array<int>>"))))
+
+
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, size: int = 5, similarity: float = 0.8, radius: int = 24) -> DataFrame:
     """``doc_id, item_id, similarity, first_word`` of every item that a document holds a similar passage of.
 
     Items and documents with fewer than ``size`` words, null texts included, match nothing. Similar windows at
-    several places count once, by the most similar and then the first.
+    several places count once, by the most similar and then the first. Documents that share a ``doc_id``, or have none, are
+    told apart by their texts.
     """
     items = benchmark.select("item_id", words(F.col("text")).alias("own")).where(F.size("own") >= size)
-    items = stored(items.select("item_id", F.size("own").alias("n"), shingles(F.col("own"), size).alias("item")).withColumn("mark", _simhash(F.col("item"))), "benchmark-items")
-    index = items.select("n", F.posexplode("item").alias("offset", "hash")).distinct()
-    rows, fewest = index.count(), items.agg(F.min(F.size("item"))).first()[0] or 1
-    step = safe_step(fewest, similarity)
-    own = documents.select("doc_id", words(F.col("text")).alias("own"))
-    looked = own.select("doc_id", F.posexplode(shingles(F.col("own"), size, step)).alias("place", "hash"))
-    met = looked.join(F.broadcast(index) if rows <= BROADCAST_ROWS else index, "hash")
-    start = F.greatest(F.col("place") * step - F.col("offset"), F.lit(0)).alias("first")
-    starts = stored(met.select("doc_id", "n", start).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("windows")), "windows")
-    held = documents.select("doc_id", "text").join(starts, "doc_id").select("doc_id", words(F.col("text")).alias("own"), "windows")
-    cut = held.select("doc_id", "own", F.inline("windows")).select("doc_id", "first", "n", shingles(F.slice("own", F.col("first") + 1, F.col("n")), size).alias("window"))
-    windows = stored(cut.withColumn("print", _simhash(F.col("window"))), "window-fingerprints")
+    items = items.select(F.monotonically_increasing_id().alias("entry"), "item_id", shingles(F.col("own"), size).alias("item"))
+    items = stored(items.withColumn("mark", _simhash(F.col("item"))), "benchmark-items")
+    index = items.select("entry", F.size("item").alias("n"), F.explode(F.array_distinct("item")).alias("hash"))
+    rows, fewest = items.agg(F.sum(F.size("item")), F.min(F.size("item"))).first()
+    small = (lambda table: F.broadcast(table)) if (rows or 0) <= BROADCAST_ROWS else (lambda table: table)
+    step = min(safe_step(fewest or 1, similarity), MOST_STEPS)
+    texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), words(F.col("text")).alias("words"))
+    looked = texts.select("row", F.posexplode(shingles(F.col("words"), size, step)).alias("place", "hash"))
+    met = looked.join(small(index), "hash").groupBy("row", "entry", "n").agg(F.sort_array(F.collect_set(F.col("place") * step)).alias("places"))
+    starts = met.select("row", "entry", "n", _starts(F.col("places"), F.col("n"), step, similarity).alias("starts")).where(F.size("starts") > 0)
+    starts = stored(starts.groupBy("row").agg(F.collect_list(F.struct("entry", "n", "starts")).alias("met")), "window-starts")
+    held = texts.join(starts, "row").select("row", "doc_id", shingles(F.col("words"), size).alias("own"), "met")
+    inside = lambda m: F.array_distinct(F.transform(m["starts"], lambda a: F.least(a, F.greatest(F.size("own") - m["n"], F.lit(0)))))
+    cut = lambda m: F.transform(inside(m), lambda a: F.struct(m["entry"].alias("entry"), a.alias("first"), F.slice("own", a + 1, m["n"]).alias("window")))
+    windows = held.select("row", "doc_id", F.inline(F.flatten(F.transform("met", cut))))
+    windows = stored(windows.withColumn("print", _simhash(F.col("window"))), "window-fingerprints")
     edges = [round(64 * i / (radius + 1)) for i in range(radius + 2)]
-
-    def blocks(mark: str) -> Column:
-        part = lambda a, b: F.shiftrightunsigned(mark, a).bitwiseAND(F.lit((1 << (b - a)) - 1))
-        return F.posexplode(F.array(*(part(a, b) for a, b in zip(edges, edges[1:], strict=False)))).alias("block", "bits")
-
-    near = F.bit_count(F.col("print").bitwiseXOR(F.col("mark"))) <= radius
-    a, b = windows.select("*", blocks("print")), items.select("*", blocks("mark"))
-    b = F.broadcast(b) if rows <= BROADCAST_ROWS else b
-    pairs = a.join(b, (a.n == b.n) & (a.block == b.block) & (a.bits == b.bits) & near).select("doc_id", "first", "window", "item_id", "item").dropDuplicates(["doc_id", "first", "item_id"])
-    scored = pairs.select("doc_id", "item_id", _similarity(F.col("window"), F.col("item")).alias("similarity"), "first").where(F.col("similarity") >= similarity)
-    best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("first"))).alias("best"))
+    parts = list(zip(edges, edges[1:], strict=False))
+    bits = lambda mark: F.array(*(F.shiftrightunsigned(mark, a).bitwiseAND(F.lit((1 << (b - a)) - 1)) for a, b in parts))
+    marks = items.select("entry", "mark", F.posexplode(bits(F.col("mark"))).alias("block", "bits"))
+    differ = F.col("print").bitwiseXOR(F.col("mark"))
+    once = F.array_position(bits(differ), F.lit(0).cast("long")) == F.col("block") + 1
+    pairs = windows.select("*", F.posexplode(bits(F.col("print"))).alias("block", "bits")).join(small(marks), ["entry", "block", "bits"])
+    pairs = pairs.where((F.bit_count(differ) <= radius) & once).select("row", "doc_id", "entry", "first", "window")
+    scored = pairs.join(small(items.select("entry", "item_id", "item")), "entry").withColumn("similarity", _similarity(F.col("window"), F.col("item")))
+    best = scored.where(F.col("similarity") >= similarity).groupBy("row", "doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("first"))).alias("best"))
     return best.select("doc_id", "item_id", F.col("best.similarity").alias("similarity"), (-F.col("best.col2")).alias("first_word"))

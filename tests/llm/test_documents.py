@@ -144,7 +144,7 @@ def plain_similarity(a, b):
 
 
 def test_passages_match_every_window(spark):
-    items = [prose(1000 + i, 14 + 3 * i) for i in range(8)] + [None, "", "too short here", prose(1000, 14)]
+    items = [prose(1000 + i, 14 + 3 * i) for i in range(8)] + [None, "", "too short here", prose(1000, 14), prose(2000, 80), prose(2001, 120)]
     pick = random.Random(3)
     texts = list(ODD)
     for i in range(40):
@@ -156,6 +156,10 @@ def test_passages_match_every_window(spark):
         if i % 4 == 3:
             words = words[: len(words) // 2]
         texts.append(" ".join([prose(i, pick.choice([0, 3, 40])), *words, prose(i + 500, pick.choice([0, 5, 30]))]))
+    for words in items[12].split(), items[13].split():
+        half, third = len(words) // 2, len(words) // 3
+        changed = [words[half:] + words[:half], words[third:] + words[:third], words[: half - 3] + words[half + 2 :], [*words[:half], "put", "in", *words[half:]]]
+        texts += [" ".join([prose(i, 33), *w, prose(i + 7, 21)]) for i, w in enumerate(changed)]
     bench = spark.createDataFrame([(i, t) for i, t in enumerate(items)], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.similarity for r in contamination.benchmark_passages(documents(spark, texts), bench).collect()}
     cut = lambda t: re.findall(r"[^\W_]+", (t or "").lower())
