@@ -35,25 +35,30 @@ def _record(kind: str, record_id: Column, date: str, content_type: str, block: C
     return F.concat(F.concat_ws(_CRLF, *lines), F.lit(_CRLF * 2), block)
 
 
-def _id(page_id: Column, kind: str) -> Column:
-    return F.concat(F.lit("<urn:capture:"), page_id.cast("string"), F.lit(f":{kind}>"))
+def _id(capture: Column, kind: str) -> Column:
+    return F.concat(F.lit("<urn:capture:"), capture, F.lit(f":{kind}>"))
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z") -> None:
     """Write the captures ``page_id, url, html`` as gzip-compressed WARC files in the folder ``path``.
 
     Of pages with equal payloads of at least `SHORT` bytes the one with the largest
-    ``page_id`` is stored and the others refer to it. A null ``html`` is an empty payload, a null
+    ``page_id`` is stored and the others refer to it. A capture is named by its ``page_id`` (``-`` if null) and a digest of the row, so
+    pages that share an id, or have none, stay apart; rows that are equal throughout are one capture. A null ``html`` is an empty payload, a null
     ``url`` leaves its header out, and line breaks in a URL become spaces. Spark's text writer
     commits whole files, so a lost task leaves none behind.
     """
-    payload = F.coalesce("html", F.lit(""))
-    known = pages.select("page_id", F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("bytes")).where(F.col("bytes") >= SHORT)
-    kept = known.groupBy("digest").agg(F.max("page_id").alias("kept"), F.min("page_id").alias("least")).where("kept != least").select("digest", "kept")
-    again = known.join(kept, "digest").where("page_id != kept").select("page_id", "kept").distinct()
-    rows = pages.join(again, "page_id", "left").withColumn("payload", payload)
+    payload, number = F.coalesce("html", F.lit("")), F.coalesce(F.col("page_id").cast("string"), F.lit("-"))
+    sha1 = F.sha1(payload.cast("binary"))
+    name = F.concat_ws(":", number, F.substring(F.sha1(F.concat_ws("\n", sha1, "url").cast("binary")), 1, 16))
+    pages = pages.select(F.col("page_id").alias("page"), name.alias("capture"), "url", payload.alias("payload"), sha1.alias("sha1"))
+    known = pages.select("page", "capture", "sha1").where(F.octet_length("payload") >= SHORT)
+    order = F.struct(F.col("page").isNotNull(), "page", "capture")
+    kept = known.groupBy("sha1").agg(F.max_by("capture", order).alias("kept"), F.min_by("capture", order).alias("least")).where("kept != least").select("sha1", "kept")
+    again = known.join(kept, "sha1").where("capture != kept").select("capture", "kept").distinct()
+    rows = pages.join(again, "capture", "left")
     uri = F.regexp_replace("url", "[\r\n]", " ")
-    own, digest = F.col("page_id"), F.concat(F.lit("sha1:"), F.sha1(F.col("payload").cast("binary")))
+    own, digest = F.col("capture"), F.concat(F.lit("sha1:"), F.col("sha1"))
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{_CRLF}Content-Type: text/html; charset=utf-8{_CRLF}Content-Length: "), F.octet_length("payload").cast("string"), F.lit(_CRLF * 2)
     )
@@ -62,10 +67,10 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
         "revisit", _id(own, "response"), date, "application/http;msgtype=response", http,
         WARC_Target_URI=uri, WARC_Payload_Digest=digest, WARC_Refers_To=_id(F.col("kept"), "response"),
         WARC_Profile=F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
-    )
+    )
     get = F.concat(F.lit("GET "), F.coalesce(uri, F.lit("/")), F.lit(f" HTTP/1.1{_CRLF * 2}"))
     request = _record("request", _id(own, "request"), date, "application/http;msgtype=request", get, WARC_Target_URI=uri, WARC_Concurrent_To=_id(own, "response"))
-    fields = F.concat(F.lit("page-id: "), own.cast("string"), F.lit(_CRLF))
+    fields = F.concat(F.lit("page-id: "), F.substring_index(own, ":", 1), F.lit(_CRLF))
     metadata = _record("metadata", _id(own, "metadata"), date, "application/warc-fields", fields, WARC_Target_URI=uri, WARC_Concurrent_To=_id(own, "response"))
     end = _CRLF * 2
     text = F.concat_ws(end, request, F.when(F.col("kept").isNull(), response).otherwise(revisit), metadata)

@@ -24,13 +24,23 @@ def test_archives_round_trip(spark, scratch_dir):
         same = [j for j, h in enumerate(html) if h == text]
         again = len(data) >= 1000 and i != max(same)
         assert response.record_type == ("revisit" if again else "response")
-        assert response.refers_to == (f"<urn:capture:{max(same)}:response>" if again else None)
+        assert response.refers_to == (found[max(same)].response.record_id if again else None)
         assert (response.payload_bytes, response.payload_digest) == (len(data), hashlib.sha1(data).hexdigest())
         assert again or bytes(response.payload) == data
         assert len(found[i].request) == 1 and found[i].request[0].headers.startswith("GET ")
     assert found[3].response.target_uri is None
 
 
+def test_pages_with_repeated_or_missing_ids_stay_apart(spark, scratch_dir):
+    long = prose(1, 300)
+    rows = [(None, "a", long, 1), (7, "a", "one", 1), (7, "a", "two", 1), (7, "b", "two", 1), (3, "c", long, 1), (None, None, None, 1), (5, "d", "same", 1), (5, "d", "same", 1)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string, kept int"), f"{scratch_dir}/warc")
+    found = warc.assemble(warc.read_archives(spark, f"{scratch_dir}/warc")).collect()
+    told = sorted((r.metadata[0].payload.decode().strip(), r.response.record_type, r.response.payload_bytes) for r in found)
+    assert told == sorted([("page-id: -", "revisit", len(long)), ("page-id: 7", "response", 3), ("page-id: 7", "response", 3), ("page-id: 7", "response", 3),
+                           ("page-id: 3", "response", len(long)), ("page-id: -", "response", 0), ("page-id: 5", "response", 4)])
+
+
 def test_assembly_keeps_records_without_a_response(spark):
     columns = [c.split()[0] for c in warc.RECORD.split(", ")]
     record = lambda *v: dict.fromkeys(columns) | dict(zip(columns, v, strict=False))
@@ -62,10 +72,10 @@ def plain_entities(text):
 
 # Invented addresses and numbers.
 PERSONAL = [
-    *(t if t is None else t[:4000] for t in ODD),
+    *(t if t is None else t[:4000] for t in ODD), " ".join(f"n{i}@example.org" for i in range(300)),
     "x@y.zz_a@b.cc, \U0001f600 q.w+e@mail-1.example.com.", "a@b a@b. @c.d é@f.gh", "1.2.3.4.5.6.7.8 256.1.1.1 001.002.255.000 1.2.3",
     "4111 1111 1111 1111 and 4111-1111-1111-1112, 4111111111111111 2", "+49 (30) 1234-5678. +1 2 +123456789 +1234567890123456", "++1 555 0100 222 1.2.3.4",
-]
+]
 
 
 def test_entities_match_the_plain_patterns(spark):
