@@ -1,8 +1,8 @@
 """Token-id archives: documents as ids in grammar-compressed shards with random access.
 
 Each shard of consecutive documents is compressed by Re-Pair: the most frequent pairs of
-neighbouring ids are replaced by new symbols, again and again, until no pair pays for its
-rule. A shard keeps the rules, how many ids each symbol expands to, the
+neighbouring ids are replaced by new symbols, again and again, as long as a round shortens the shard
+by `LEAST_GAIN`. Going on until no pair pays for its rule would shorten prose little more and take far longer. A shard keeps the rules, how many ids each symbol expands to, the
 remaining symbols and where each document starts, so one document can be read without
 expanding the others.
 """
@@ -47,7 +47,7 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """First new symbol, rules (two symbols each), their expansion lengths, and the remaining symbols.
 
     Each round replaces all frequent pairs that are at least as frequent as the
-    pairs they overlap with.
+    pairs they overlap with; in a row of equally frequent pairs, every second one.
     """
     symbols = ids.astype(np.int32)
     first = top = int(symbols.max(initial=-1)) + 1
@@ -57,10 +57,14 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
         slots = _slot(pairs)
         often = np.bincount(slots, minlength=1 << _SLOT_BITS).astype(np.int32)[slots]
         often[often < LEAST_PAIRS] = 0
+        level = np.ones(len(often), bool)
+        level[1:] = often[1:] != often[:-1]
+        begins = np.flatnonzero(level)
         best = often > 0
-        best[1:] &= often[1:] > often[:-1]
-        best[:-1] &= often[:-1] >= often[1:]
+        best[begins[1:]] &= often[begins[1:]] > often[begins[1:] - 1]
+        best[begins[1:] - 1] &= often[begins[1:] - 1] > often[begins[1:]]
         at = np.flatnonzero(best)
+        at = at[(at - begins[np.searchsorted(begins, at, "right") - 1]) % 2 == 0]
         ordered = np.sort(pairs[at])
         edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
         found = ordered[edges[:-1]][np.diff(edges) >= LEAST_PAIRS] if len(at) else ordered
@@ -117,8 +121,23 @@ _LATIN_END = "\u0250"
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
 
 
+_MARK = regex.compile(r"\p{M}").search
+
+
+def _latin(text: str) -> bool:
+    """True if all characters are below U+0100, which a quick encoding tells."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class _Words(dict[str, bytes]):
-    """The ids of lower-case words and of their pieces as bytes, each encoded when it is first asked for."""
+    """The ids of words and of their pieces as bytes, each encoded when it is first asked for.
+
+    Words are in lower case, but for those with combining marks.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
@@ -161,7 +180,11 @@ def text_ids(texts: list[str | None], path: str) -> list[np.ndarray]:
     def ids(text: str) -> np.ndarray:
         if any(c in text for c in _ODD):
             return np.array(known.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        return np.frombuffer(b"".join(map(known.__getitem__, text.lower().split())), np.uint32)
+        words = text.lower().split()
+        if not _latin(text) and _MARK(text):
+            # The tokenizer composes marks with capitals before it lower-cases them.
+            words = [w if _MARK(w) else w.lower() for w in text.split()]
+        return np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)
 
     return [ids(t or "") for t in texts]
 
@@ -184,7 +207,7 @@ def write_token_archive(documents: DataFrame, path: str, tokenizer: str, end_id:
             row = {
                 "part": [part], "shard": [number], "start": [start], "n_ids": [size], "doc_ids": [keys], "doc_starts": [ends[:-1].tolist()],
                 "first_symbol": [first], "rules": [rules.tobytes()], "lengths": [lengths.tobytes()], "symbols": [symbols.tobytes()],
-            }
+            }
             return pa.RecordBatch.from_pydict(row, pa.schema(kinds))
 
         for batch in batches:

@@ -91,6 +91,20 @@ def test_token_archive_of_nothing(spark, scratch_dir):
     assert grammar.read_token_archive(spark, f"{scratch_dir}/none").collect() == []
 
 
+def test_rows_of_equal_or_alternating_ids_shrink():
+    for ids in ([5] * 200_000, [5, 6] * 100_000, [5, 5, 6] * 70_000):
+        first, rules, _, symbols = grammar.compress(np.array(ids, np.uint32))
+        assert len(rules) + len(symbols) < 100 and (grammar.expand(first, rules, symbols) == ids).all()
+
+
+def test_capitals_with_combining_marks():
+    texts = ["T\u0308 H\u0331amd", "Y\u030a y\u030a E\u0301 e\u0301 O\u0308ST", "\u0130 I\u0307 plain", "\u0915\u094d\u0937 A\u0300"]
+    pick = random.Random(3)
+    texts += ["".join(pick.choices("ATHYWJatz \u0308\u0331\u030a\u0301\u0323", k=30)) for _ in range(500)]
+    whole = Tokenizer.from_file(WORDS)
+    assert [i.tolist() for i in grammar.text_ids(texts, WORDS)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_words_are_encoded_as_whole_texts_are():
     pick = random.Random(5)
     letters = [*map(chr, range(0x260)), *"ab'sredlvtm0123.,  \n中́€\U0001f600" * 12]
