@@ -42,26 +42,26 @@ def _tokens(text: str | None) -> list[bytes]:
 def segments(scores: list[float]) -> list[tuple[int, int, float]]:
     """All maximal scoring segments ``(start, end, sum)`` of ``scores``, by start; ``end`` is exclusive.
 
-    Every position is pushed and popped once at most besides the search for its
-    left partner, so the scan takes linear time.
+    Each segment knows the nearest one before it with a smaller sum before its start. The search for a partner
+    follows these links, and links that it has followed are never needed again, so the scan takes linear time.
     """
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum at the end
+    found: list[tuple[int, int, float, float, int]] = []  # start, end, sum before, sum at the end, place of the partner
     total = 0.0
     for i, score in enumerate(scores):
         before, total = total, total + score
         if score <= 0:
             continue
-        start, low = i, before
-        while found:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= low:
-                k -= 1
-            if k < 0 or found[k][3] >= total:
+        start, low, partner = i, before, len(found) - 1
+        while True:
+            while partner >= 0 and found[partner][2] >= low:
+                partner = found[partner][4]
+            if partner < 0 or found[partner][3] >= total:
                 break
-            start, low = found[k][0], found[k][2]
-            del found[k:]
-        found.append((start, i + 1, low, total))
-    return [(a, b, high - low) for a, b, low, high in found]
+            start, _, low, _, before_it = found[partner]
+            del found[partner:]
+            partner = before_it
+        found.append((start, i + 1, low, total, partner))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def _passages(weights: np.ndarray) -> list[tuple[int, int, float]]:
