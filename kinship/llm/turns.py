@@ -114,22 +114,25 @@ def _below(nodes: pd.DataFrame) -> pd.DataFrame:
 
 def _ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The digest of each node's ended conversations, from lists sorted by node and shard; one list is held at a time."""
-    current, digest = None, None
+    current, digest, done = None, None, []
 
-    def row() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"key": pa.array([current], pa.binary()), "ends_sha256": [digest.hexdigest()]})
+    def rows() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[0] for r in done], pa.binary()), pa.array([r[1] for r in done], pa.string())], ["key", "ends_sha256"])
 
     for batch in batches:
+        yield rows()
+        done = []
         for key, ended in zip(batch.column("key").to_pylist(), batch.column("ended"), strict=True):
             text = ",".join(map(str, ended.as_py()))
             if key == current:
                 digest.update(b"," + text.encode())
                 continue
             if current is not None:
-                yield row()
+                done.append((current, digest.hexdigest()))
             current, digest = key, sha256(text.encode())
     if current is not None:
-        yield row()
+        done.append((current, digest.hexdigest()))
+    yield rows()
 
 
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
