@@ -9,13 +9,17 @@ The values are first reduced to a histogram (one row per distinct value, a
 partial + final hash aggregate), and only the histogram is ordered. For a
 column of non-negative integers whose total is S, the histogram has at most
 1 + sqrt(2 S) rows, because d distinct values sum to at least d(d-1)/2; the
-single ordered pass over it therefore stays small at any input size.
+single ordered pass over it therefore stays small at any input size. Fractions have no
+such bound: their histogram is split into ranges, and only the ranges that hold a percentile are ordered.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from kinship.operators.materialize import materialize
 
 
 def check_percentile(p: float | None) -> float | None:
@@ -54,34 +58,63 @@ def percentiles_from_histogram(hist: DataFrame, ps: dict[str, float], by: tuple[
 
     ``hist`` has columns ``value`` and ``rows`` (and the ``by`` columns).
     """
-    qs = {alias: check_percentile(p) / 100.0 for alias, p in ps.items()}
     running = Window.partitionBy(*by).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*by)
-    ranked = hist.select(
-        *by,
-        "value",
-        F.sum("rows").over(running).alias("upto"),
-        F.sum("rows").over(whole).alias("n"),
-    )
+    ranked = hist.select(*by, "value", F.sum("rows").over(running).alias("upto"), F.sum("rows").over(whole).alias("n"))
+    return _interpolated(ranked, ps, by)
+
+
+def _rank(p: float) -> Column:
+    """Where percentile ``p`` of ``n`` values lies between their places, counted from 0."""
+    return (F.col("n") - 1).cast("double") * F.lit(check_percentile(p) / 100.0)
+
+
+def _interpolated(ranked: DataFrame, ps: dict[str, float], by: tuple[str, ...]) -> DataFrame:
+    """The percentiles from ``value, upto, n``: how many values are no larger, and how many there are.
+
+    Only the values around each percentile are needed.
+    """
     aggs = []
-    for alias, q in qs.items():
-        h = (F.col("n") - 1).cast("double") * F.lit(q)
-        i = F.floor(h)
+    for alias, p in ps.items():
+        i = F.floor(_rank(p))
         aggs += [
             F.min(F.when(F.col("upto") > i, F.col("value"))).alias(f"{alias}__lo"),
             F.min(F.when(F.col("upto") > i + 1, F.col("value"))).alias(f"{alias}__hi"),
         ]
     picked = ranked.groupBy(*by).agg(F.max("n").alias("n"), *aggs)
     out = []
-    for alias, q in qs.items():
-        h = (F.col("n") - 1).cast("double") * F.lit(q)
-        frac = h - F.floor(h)
+    for alias, p in ps.items():
+        frac = _rank(p) - F.floor(_rank(p))
         lo = F.col(f"{alias}__lo")
         hi = F.coalesce(F.col(f"{alias}__hi"), lo)
         out.append((lo + frac * (hi - lo)).alias(alias))
     return picked.select(*by, *out)
 
 
+def percentiles_from_ranges(hist: DataFrame, ps: dict[str, float], by: tuple[str, ...] = ()) -> DataFrame:
+    """`percentiles_from_histogram` where the histogram itself may be large.
+
+    The values are dealt out in ranges, one per task. The sizes of the ranges tell which of them hold the
+    percentiles, and only those are put in order.
+    """
+    # Range boundaries come from a sample, so the sizes and the values must come from one stored partitioning.
+    ranged = materialize(hist.repartitionByRange(*by, "value").withColumn("range", F.spark_partition_id()))
+    sizes = ranged.groupBy(*by, "range").agg(F.sum("rows").alias("held"))
+    below = Window.partitionBy(*by).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    spans = sizes.select(*by, "range", "held", F.coalesce(F.sum("held").over(below), F.lit(0)).alias("before"), F.sum("held").over(Window.partitionBy(*by)).alias("n"))
+    wanted = F.array(*(F.floor(_rank(p)) + i for p in ps.values() for i in (0, 1)))
+    spans = spans.where(F.exists(wanted, lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("held")))).drop("held")
+    running = Window.partitionBy(*by, "range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = ranged.join(spans, [*by, "range"])
+    return _interpolated(near.select(*by, "value", (F.col("before") + F.sum("rows").over(running)).alias("upto"), "n"), ps, by)
+
+
+def percentiles(df: DataFrame, column: str, ps: dict[str, float], by: tuple[str, ...] = ()) -> DataFrame:
+    """Exact percentiles of ``column``, per group of ``by``; whole numbers have few distinct values, fractions may have many."""
+    found = percentiles_from_histogram if isinstance(df.schema[column].dataType, IntegralType) else percentiles_from_ranges
+    return found(value_histogram(df, column, by), ps, by)
+
+
 def percentile_cutoff(df: DataFrame, column: str, p: float, alias: str) -> DataFrame:
     """One-row, one-column DataFrame with the exact percentile ``p`` of ``column``.
 
@@ -89,7 +122,7 @@ def percentile_cutoff(df: DataFrame, column: str, p: float, alias: str) -> DataF
     """
     if check_percentile(p) is None:
         raise ValueError("percentile is required")
-    return percentiles_from_histogram(value_histogram(df, column), {alias: p})
+    return percentiles(df, column, {alias: p})
 
 
 def cutoff_column(cutoff: DataFrame) -> Column:

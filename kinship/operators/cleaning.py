@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.functions.percentile import check_percentile, percentile_cutoff
+from kinship.functions.percentile import check_percentile, percentile_cutoff, percentiles
 from kinship.schema import FROM, TO, WEIGHT
 
 DENY = "to_address"
@@ -136,8 +136,6 @@ def clean_edges_by(
     Cutoffs are computed per group from that group's edges only. The cutoff
     tables have one row per group.
     """
-    from kinship.functions.percentile import percentiles_from_histogram, value_histogram
-
     spark = edges.sparkSession
     wp = check_percentile(weight_percentile)
     pp = check_percentile(popularity_percentile)
@@ -145,13 +143,11 @@ def clean_edges_by(
     edges = edges.where(F.col(FROM).isNotNull() & F.col(TO).isNotNull() & F.col(by).isNotNull())
     out = edges
     if wp:
-        wc = percentiles_from_histogram(value_histogram(edges, WEIGHT, (by,)), {"weight_cutoff": wp}, (by,))
+        wc = percentiles(edges, WEIGHT, {"weight_cutoff": wp}, (by,))
         out = out.join(wc, by).where(F.col(WEIGHT) <= F.col("weight_cutoff")).drop("weight_cutoff")
     if pp:
         popularity = edges.groupBy(by, TO).agg(F.count(F.lit(1)).alias("wallets_num"))
-        pc = percentiles_from_histogram(
-            value_histogram(popularity, "wallets_num", (by,)), {"popularity_cutoff": pp}, (by,)
-        )
+        pc = percentiles(popularity, "wallets_num", {"popularity_cutoff": pp}, (by,))
         popular = popularity.join(pc, by).where(F.col("wallets_num") > F.col("popularity_cutoff")).select(by, TO)
         out = out.join(popular, [by, TO], "left_anti")
     out = drop_denied_contracts(out, deny_df)

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kinship.functions.dates import window_bounds
-from kinship.functions.percentile import percentile_cutoff
+from kinship.functions.percentile import percentile_cutoff, percentiles
 from kinship.functions.settings import validate_settings
 from kinship.operators.quality import split_by_address_check
 
@@ -32,6 +32,18 @@ def test_percentile_matches_brute_force(spark, values, p):
     assert got == brute_percentile(values, p)
 
 
+def test_percentile_of_fractions_equals_numpy(spark):
+    pick = np.random.default_rng(4)
+    values = np.concatenate([pick.normal(size=3000), np.full(900, 0.25), pick.exponential(1e9, 500)])
+    df = spark.createDataFrame([(int(i % 3), float(v)) for i, v in enumerate(values)], "g int, x double").repartition(7)
+    ps = [0.0, 12.5, 50.0, 77.7, 99.0, 99.99, 100.0]
+    names = {f"p{i}": p for i, p in enumerate(ps)}
+    assert list(percentiles(df, "x", names).first()) == pytest.approx(np.percentile(values, ps), rel=1e-12)
+    by = {r.g: list(r)[1:] for r in percentiles(df, "x", names, ("g",)).collect()}
+    assert all(by[g] == pytest.approx(np.percentile(values[g::3], ps), rel=1e-12) for g in range(3))
+    assert percentile_cutoff(df.where("false"), "x", 50, "c").collect() == [(None,)]
+
+
 def test_percentile_examples(spark):
     df = spark.createDataFrame([(v,) for v in (1, 1, 2, 3, 50)], "x bigint")
     assert percentile_cutoff(df, "x", 95, "c").first()["c"] == pytest.approx(40.6)

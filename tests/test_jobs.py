@@ -110,3 +110,15 @@ def test_refresh_equals_a_full_run_after_every_batch(spark, scratch_dir):
         assert scored(refresh.current_scores(spark, collection)) == expected(spark, loaded)
     log = spark.read.json(f"{state}/applied").orderBy("batch").collect()
     assert [(r.inserted > 0, r.updated > 0, r.deleted) for r in log] == [(True, False, 0), (True, True, 0), (False, False, 0)]
+
+
+def test_refresh_leaves_unchanged_buckets_alone(spark, scratch_dir):
+    landing, checkpoint, state, collection = (os.path.join(scratch_dir, n) for n in ("landing", "checkpoint", "state", "pairs"))
+    pairs = [(f"w{i}", f"c{i // 2}") for i in range(200)]
+    for batch in (pairs, [("w0", "new")]):
+        transactions(spark, batch).coalesce(1).write.mode("append").parquet(landing)
+        refresh.run_refresh(spark, landing, checkpoint, state, collection, None, None, None)
+    assert scored(refresh.current_scores(spark, collection)) == expected(spark, [*pairs, ("w0", "new")])
+    table = refresh.score_table(spark, collection)
+    near = table.buckets_of(spark.createDataFrame([("w0",), ("w1",)], "w string"))
+    assert {b for b, batch in table.places().items() if batch == 1} == set(near)

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from kinship.sinks import documents, files
+from kinship.sinks import documents, files, versions
 from kinship.sources import files as file_sources
 from kinship.sources import objects
 
@@ -74,6 +74,27 @@ def test_failed_replacement_keeps_previous_collection(spark, scratch_dir):
     assert [tuple(r) for r in documents.read_documents(spark, coll).collect()] == [("c", "d", "0.25")]
 
 
+def test_a_stop_at_any_step_leaves_a_readable_collection(spark, scratch_dir, monkeypatch):
+    coll = os.path.join(scratch_dir, "db", "pairs")
+    scores = lambda n: documents.similarity_documents(spark.createDataFrame([("a", "b", n)], "wallet_1 string, wallet_2 string, similarity double"))
+    now = lambda: [float(r.similarity) for r in documents.read_documents(spark, coll).collect()]
+    documents.write_documents(scores(0.5), coll)
+    for step in ("version_path", "publish", "names_in", "_files"):
+        with monkeypatch.context() as patched:
+
+            def stop(*args):
+                raise KeyboardInterrupt
+
+            patched.setattr(documents if step in ("version_path", "publish") else versions, step, stop)
+            with pytest.raises(KeyboardInterrupt):
+                documents.replace_collection(scores(0.1), coll)
+        assert now() == [0.5]
+    documents.replace_collection(scores(0.25), coll)
+    assert now() == [0.25]
+    documents.replace_collection(scores(0.75), coll)
+    assert now() == [0.75]
+
+
 def test_manifest_sees_every_object(spark, scratch_dir):
     root = os.path.join(scratch_dir, "my_bucket_root")
     names = [

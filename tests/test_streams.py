@@ -5,10 +5,11 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kinship.operators.edges import conform
 from kinship.operators.quality import late_rows_report
-from kinship.streaming import jobs
+from kinship.streaming import changelog, jobs
 
 TX = "date_ date, from_address string, to_address string, tx_count bigint, loaded_at timestamp"
 
@@ -66,3 +67,18 @@ def test_days_are_utc_days(spark, zone):
         assert late_rows_report(rows).first().max_delay_hours == 1.0
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_snapshots_keep_totals_right_and_reading_short(spark, scratch_dir):
+    schema, table = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())]), f"{scratch_dir}/log"
+    write = changelog.changelog_writer(table, keys=["k"], snapshot_every=2)
+    batches, now = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7), ("a", 3)], [("a", 4)]], {}
+    for i, rows in enumerate(batches):
+        for _ in range(2):  # every batch is applied twice, as after a restart
+            write(spark.createDataFrame(rows, schema), i)
+        now |= dict(rows)
+        assert dict(map(tuple, changelog.current_rows(spark, table, schema, ["k"]).collect())) == now
+    assert changelog.newest_snapshot(spark, table) == 3
+    os.remove(f"{table}.snapshots/3/_SUCCESS")  # as if its write had been stopped
+    assert changelog.newest_snapshot(spark, table) == 1
+    assert dict(map(tuple, changelog.current_rows(spark, table, schema, ["k"]).collect())) == now
