@@ -452,3 +452,90 @@ FROM (SELECT token, sender AS account, amount AS sent, 0 AS received FROM transf
       UNION ALL SELECT token, receiver, 0, amount FROM transfers)
 GROUP BY ALL
 """
+
+CONTRACT_RETENTION = """
+WITH used AS (
+  SELECT DISTINCT to_address, from_address, CAST(date_trunc('week', date_) AS DATE) AS week
+  FROM tx_daily WHERE date_ IS NOT NULL AND from_address IS NOT NULL AND to_address IS NOT NULL
+), starts AS (
+  SELECT *, MIN(week) OVER (PARTITION BY to_address, from_address) AS first_week FROM used
+), joiners AS (
+  SELECT to_address, first_week, COUNT(DISTINCT from_address) AS joined FROM starts GROUP BY ALL
+)
+SELECT to_address, first_week, CAST((week - first_week) // 7 AS INT) AS weeks_later, joined, COUNT(*) AS wallets
+FROM starts JOIN joiners USING (to_address, first_week) GROUP BY ALL
+"""
+
+CONTRACT_JOURNEYS = """
+WITH calls AS (
+  SELECT DISTINCT ON (receipt_id, action_index) * FROM receipt_actions
+), steps AS (
+  SELECT predecessor_account AS account, receiver_account AS to_contract, LAG(receiver_account) OVER (
+    PARTITION BY predecessor_account ORDER BY block_time, receipt_id, action_index) AS from_contract
+  FROM calls WHERE UPPER(action_kind) = 'FUNCTION_CALL'
+)
+SELECT from_contract, to_contract, COUNT(*) AS moves, COUNT(DISTINCT account) AS accounts
+FROM steps WHERE from_contract <> to_contract GROUP BY ALL
+"""
+
+FUNDING_ORIGINS = """
+WITH RECURSIVE wallets AS (
+  SELECT DISTINCT from_address AS wallet FROM tx_daily WHERE from_address IS NOT NULL
+), funders AS (
+  SELECT to_address AS wallet, MIN({'day': date_, 'sender': from_address}).sender AS funder
+  FROM tx_daily WHERE date_ IS NOT NULL AND from_address <> to_address GROUP BY ALL
+), links AS (
+  SELECT wallet, funder FROM wallets LEFT JOIN funders USING (wallet)
+), walk AS (
+  SELECT wallet, wallet AS at, 0 AS hops, [wallet] AS path FROM links
+  UNION ALL
+  SELECT walk.wallet, links.funder, hops + 1, list_append(path, links.funder)
+  FROM walk JOIN links ON links.wallet = walk.at
+  WHERE links.funder IS NOT NULL AND len(list_distinct(path)) = len(path)
+), ends AS (
+  SELECT wallet, arg_max(path, hops) AS path FROM walk GROUP BY ALL
+), origins AS (
+  SELECT wallet, path, CASE WHEN len(list_distinct(path)) = len(path) THEN path[-1]
+    ELSE list_min(path[list_position(path, path[-1]):]) END AS origin
+  FROM ends
+)
+SELECT wallet, funder, origin, CAST(list_position(path, origin) - 1 AS INT) AS hops FROM origins JOIN links USING (wallet)
+"""
+
+RECOMMENDATION_BACKTEST = """
+WITH calls AS (
+  SELECT * FROM app_daily WHERE from_address IS NOT NULL AND to_address IS NOT NULL
+), edges AS (
+  SELECT from_address AS u, to_address AS c, COALESCE(SUM(tx_count), 0) AS n
+  FROM calls WHERE date_ < DATE '2024-03-01' GROUP BY ALL
+), popular AS (
+  SELECT c, COUNT(*) AS wallets FROM edges GROUP BY ALL
+), kept AS (
+  SELECT u, c FROM edges JOIN popular USING (c)
+  WHERE u <> c AND n <= (SELECT quantile_cont(n, 0.99) FROM edges) AND wallets <= (SELECT quantile_cont(wallets, 0.99) FROM popular)
+), sizes AS (
+  SELECT u, COUNT(*) AS n FROM kept GROUP BY ALL
+), scores AS (
+  SELECT a.u, b.u AS v, COUNT(*) / (SQRT(MIN(s.n)) * SQRT(MIN(t.n))) AS similarity
+  FROM kept a JOIN kept b USING (c) JOIN sizes s ON s.u = a.u JOIN sizes t ON t.u = b.u GROUP BY a.u, b.u
+), ranked AS (
+  SELECT s.u, k.c, ROW_NUMBER() OVER (PARTITION BY s.u ORDER BY ROUND(SUM(similarity), 9) DESC, k.c) AS place
+  FROM scores s JOIN kept k ON k.u = s.v
+  WHERE k.c <> s.u AND NOT EXISTS (SELECT 1 FROM edges e WHERE e.u = s.u AND e.c = k.c) GROUP BY s.u, k.c
+), sought AS (
+  SELECT c, COUNT(*) AS wallets FROM kept GROUP BY ALL
+), baseline AS (
+  SELECT s.u, p.c, ROW_NUMBER() OVER (PARTITION BY s.u ORDER BY p.wallets DESC, p.c) AS place
+  FROM sizes s CROSS JOIN sought p
+  WHERE p.c <> s.u AND NOT EXISTS (SELECT 1 FROM edges e WHERE e.u = s.u AND e.c = p.c)
+), fresh AS (
+  SELECT DISTINCT from_address AS u, to_address AS c FROM calls
+  WHERE date_ >= DATE '2024-03-01' AND from_address <> to_address
+    AND NOT EXISTS (SELECT 1 FROM edges e WHERE e.u = from_address AND e.c = to_address)
+)
+SELECT f.u AS wallet, COUNT(*) AS new_contracts, COUNT(r.c) AS hits, COUNT(b.c) AS popular_hits
+FROM fresh f JOIN sizes USING (u)
+LEFT JOIN ranked r ON r.u = f.u AND r.c = f.c AND r.place <= 10
+LEFT JOIN baseline b ON b.u = f.u AND b.c = f.c AND b.place <= 10
+GROUP BY f.u
+"""

@@ -15,7 +15,7 @@ import datetime as dt
 import logging
 
 from kinship.functions import settings as settings_checks
-from kinship.operators import activity, cleaning, encoding, neighbors, quality, reports, tokens
+from kinship.operators import activity, cleaning, encoding, journeys, neighbors, quality, reports, tokens
 from kinship.operators import edges as edge_ops
 from kinship.operators import similarity as sim
 from kinship.operators.materialize import materialize, shared_folder
@@ -261,6 +261,36 @@ def contract_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return neighbors.contract_recommendations(edge_ops.binary_edges(clean), edges, 10)
 
 
+#: Calls before this day are the history that recommendations are tested on.
+BACKTEST_DAY = dt.date(2024, 3, 1)
+
+
+def recommendation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Whether similar wallets foresee which applications a wallet tries next, beside plain popularity."""
+    calls = Tables(spark, root)("app_daily").where("from_address IS NOT NULL AND to_address IS NOT NULL")
+    history, outcome = calls.where(F.col("date_") < F.lit(BACKTEST_DAY)), calls.where(F.col("date_") >= F.lit(BACKTEST_DAY))
+    edges = materialize(edge_ops.interaction_rollup(history))
+    binary = materialize(edge_ops.binary_edges(cleaning.clean_edges(edges, WEIGHT_PERCENTILE, POPULARITY_PERCENTILE)))
+    found = materialize(neighbors.recommendation_backtest(binary, edges, outcome))
+    log.info("share of new contracts named: %s", neighbors.named_shares(found).first().asDict())
+    return found
+
+
+def contract_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many new wallets of each contract and week come back later."""
+    return journeys.contract_retention(Tables(spark, root).transactions())
+
+
+def contract_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """From which contract accounts move on to which."""
+    return journeys.contract_journeys(Tables(spark, root)("receipt_actions"))
+
+
+def funding_origins(spark: SparkSession, root: str) -> DataFrame:
+    """Every wallet's first funder and the origin of its chain of funders."""
+    return journeys.funding_origins(Tables(spark, root).transactions())
+
+
 def _monthly(t: Tables, first: dt.date | None = None) -> DataFrame:
     tx = t.transactions().where(F.col("date_").isNotNull() if first is None else F.col("date_") >= F.lit(first))
     tx = tx.withColumn("month", F.date_format("date_", "yyyy-MM"))

@@ -15,6 +15,7 @@ TABLES = (
     "bucket_objects",
     "wallet_tags",
     "job_settings",
+    "app_daily",
 )
 
 
