@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from math import ceil, log2
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,18 +47,20 @@ def contract_journeys(actions: DataFrame) -> DataFrame:
 def _traced(links: DataFrame) -> DataFrame:
     """Where following ``wallet, funder`` leads: ``wallet, at, steps, ended, least``.
 
-    Each round doubles the length of all paths. Rounds end when every path has, or when the paths left are so
-    long that they must have entered a loop. ``least`` is the first address on the path in byte order.
+    Each round doubles the length of all paths. Rounds end when every path has, or when the paths left
+    must have gone round a loop. ``least`` is the first address on the path in byte order.
     """
     at = F.coalesce("funder", "wallet")
     state = materialize(links.select("wallet", at.alias("at"), F.col("funder").isNotNull().cast("int").alias("steps"), F.col("funder").isNull().alias("ended"), F.least("wallet", at).alias("least")))
-    rounds = 0
-    while (left := state.where("NOT ended").count()) and rounds <= ceil(log2(left + 1)):
+    # Chains of every length up to the longest exist, so a round that ends none leaves loops and what leads into them.
+    before, left, rounds = None, state.where("NOT ended").count(), 0
+    while left and (left != before or 2**rounds <= left):
         further = state.select(F.col("wallet").alias("at"), *(F.col(c).alias(f"next_{c}") for c in ("at", "steps", "ended", "least")))
         moved = state.where("NOT ended").join(further, "at").select(
             "wallet", F.col("next_at").alias("at"), (F.col("steps") + F.col("next_steps")).alias("steps"), F.col("next_ended").alias("ended"), F.least("least", "next_least").alias("least")
         )
         state, rounds = materialize(state.where("ended").unionByName(moved)), rounds + 1
+        before, left = left, state.where("NOT ended").count()
     return state
 
 
