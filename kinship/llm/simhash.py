@@ -84,7 +84,8 @@ def _indexed_links(left: DataFrame, right: DataFrame, max_distance: int) -> Data
     a = left.select(F.col("fp").alias("src"), _variants(max_distance, 0))
     b = right.select(F.col("fp").alias("dst"), _variants(max_distance, 1))
     near = F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_distance
-    return a.join(b, (a.slot == b.slot) & (a.rest == b.rest) & (F.col("src") != F.col("dst")) & near).select("src", "dst")
+    # Both sides are shuffled at any size: the index has dozens of rows per fingerprint.
+    return a.join(b.hint("merge"), (a.slot == b.slot) & (a.rest == b.rest) & (F.col("src") != F.col("dst")) & near).select("src", "dst")
 
 
 def _ball_links(fps: DataFrame, max_distance: int) -> DataFrame:
