@@ -30,13 +30,20 @@ PATTERNS = {
 REACH = 60
 #: Terms are words of any length, compared in lower case.
 _TERM, _BETWEEN = r"[\p{L}\p{N}]+", r"[^\p{L}\p{N}]+"
+#: Appending to an array copies it, so matches are gathered in blocks of this many.
+_BLOCK = 128
 _SPAN = "array<struct<start:int,end:int,value:string>>"
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
     """``start, end, value`` of all matches whose value is ``wanted``, in code points, ``end`` exclusive."""
-    values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    nothing = F.array().cast(_SPAN)
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
@@ -44,10 +51,22 @@ def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] = lam
         more = F.concat(state["found"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))))
         return F.struct(end.alias("at"), F.when(wanted(pair["value"]), more).otherwise(state["found"]).alias("found"))
 
-    pairs = F.zip_with(values, F.slice(gaps, 1, F.size(values)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    nothing = F.array().cast(_SPAN)
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), nothing.alias("found")), add, lambda s: s["found"])
-    return F.when(F.size(values) > 0, found).otherwise(nothing)
+    def placed(pairs: Column) -> Column:
+        def add_block(state: Column, block: Column) -> Column:
+            begin = F.struct(state["at"].alias("at"), nothing.alias("found"))
+            new = F.aggregate(F.slice(pairs, block * _BLOCK + 1, _BLOCK), begin, add)
+            return _once(new, lambda n: F.struct(n["at"].alias("at"), F.concat(state["found"], F.array(n["found"])).alias("found")))
+
+        blocks = F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / _BLOCK).cast("int"))
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found"))
+        return F.flatten(F.aggregate(blocks, begin, add_block, lambda s: s["found"]))
+
+    def found(values: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(values))
+        pairs = F.zip_with(values, gaps, lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
+        return F.when(F.size(values) > 0, _once(pairs, placed)).otherwise(nothing)
+
+    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), found)
 
 
 def _luhn(digits: Column) -> Column:
@@ -119,23 +138,46 @@ def disclosing_terms(found: DataFrame, documents: DataFrame, generalise: float =
     return most.groupBy("row").agg(F.collect_list("term").alias("disclosing"), F.collect_list(F.when(F.col("told") >= remove, F.col("term"))).alias("removed"))
 
 
+def _with_entities(documents: DataFrame) -> DataFrame:
+    """``row, doc_id, entities`` of every document, stored; where there are any, also the terms ``near`` them and the whole ``document``."""
+    found = documents.select("doc_id", "text", F.struct(*documents.columns).alias("document"), entities(F.col("text")).alias("entities"))
+    near = F.transform("entities", lambda e: F.struct(F.concat_ws(":", e["kind"], e["value"]).alias("entity"), _beside(F.col("text"), e).alias("terms")))
+    private = lambda column: F.when(F.size("entities") > 0, column)
+    found = found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "entities", private(near).alias("near"), private(F.col("document")).alias("document"))
+    return stored(found, "personal-data")
+
+
+def _term_places(text: Column) -> Column:
+    """Every place of the terms ``disclosing`` in a text with ``entities``."""
+    places = matches(text, _TERM, lambda value: F.array_contains("disclosing", F.lower(value)))
+    clear = F.filter(places, lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
+    kind = lambda t: F.when(F.array_contains("removed", F.lower(t["value"])), "removed").otherwise("term")
+    terms = F.transform(clear, lambda t: F.struct(kind(t).alias("kind"), t["start"], t["end"], t["value"])).cast(SPANS)
+    return F.when(F.col("disclosing").isNotNull(), F.sort_array(terms)).otherwise(F.array().cast(SPANS))
+
+
 def personal_data(documents: DataFrame) -> DataFrame:
     """``doc_id, entities, terms`` of every document: personal data, and every place of the terms that disclose it.
 
     Terms have kind ``term``, or ``removed`` where generalising them is not enough. Places that overlap an
     entity are left to it. A document without personal data has no terms either.
     """
-    found = documents.select("doc_id", "text", entities(F.col("text")).alias("entities"))
-    near = F.transform("entities", lambda e: F.struct(F.concat_ws(":", e["kind"], e["value"]).alias("entity"), _beside(F.col("text"), e).alias("terms")))
-    private = lambda column: F.when(F.size("entities") > 0, column)
-    found = found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "entities", private(near).alias("near"), private(F.col("text")).alias("text"))
-    found = stored(found, "personal-data")
-    places = matches(F.col("text"), _TERM, lambda value: F.array_contains("disclosing", F.lower(value)))
-    clear = F.filter(places, lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
-    kind = lambda t: F.when(F.array_contains("removed", F.lower(t["value"])), "removed").otherwise("term")
-    terms = F.transform(clear, lambda t: F.struct(kind(t).alias("kind"), t["start"], t["end"], t["value"])).cast(SPANS)
-    terms = F.when(F.col("disclosing").isNotNull(), F.sort_array(terms)).otherwise(F.array().cast(SPANS))
-    return found.join(disclosing_terms(found, documents), "row", "left").select("doc_id", "entities", terms.alias("terms"))
+    found = _with_entities(documents)
+    terms = _term_places(F.col("document.text")).alias("terms")
+    return found.join(disclosing_terms(found, documents), "row", "left").select("doc_id", "entities", terms)
+
+
+def without_personal_data(documents: DataFrame) -> DataFrame:
+    """``documents`` with personal data, and what discloses it, replaced in ``text``.
+
+    Only documents that hold personal data are shuffled; all others pass as they are.
+    """
+    found = _with_entities(documents)
+    private = found.where("document IS NOT NULL").join(disclosing_terms(found, documents), "row", "left")
+    spans = F.concat("entities", _term_places(F.col("document.text")))
+    changed = private.select("document", spans.alias("personal spans")).select("document.*", "personal spans")
+    changed = changed.withColumn("text", sanitised(F.col("text"), F.col("personal spans"))).select(documents.columns)
+    return changed.unionByName(documents.where(F.size(entities(F.col("text"))) == 0))
 
 
 def sanitised(text: Column, spans: Column) -> Column:
