@@ -34,20 +34,15 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of any benchmark item."""
-    found = contamination.benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(stored(found.select("doc_id").distinct(), "contaminated"), "doc_id", "left_anti")
+    """Documents without a passage of any benchmark item. The text alone decides, whatever its ``doc_id``."""
+    digest = F.md5(docs["text"].cast("binary"))
+    found = contamination.benchmark_passages(docs.select(digest.alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return docs.join(stored(found.select(F.col("doc_id").alias("found digest")).distinct(), "contaminated"), digest == F.col("found digest"), "left_anti")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data and what discloses it replaced in their texts."""
-    key = F.xxhash64(docs["doc_id"], docs["text"])  # places hold for one text, and ids may repeat
-    terms = personal.personal_data(docs.select(key.alias("doc_id"), "text")).where(F.size("terms") > 0).select("doc_id", "terms")
-    terms = stored(terms.dropDuplicates(["doc_id"]), "disclosing-terms")
-    terms = terms.select(F.col("doc_id").alias("doc with terms"), F.col("terms").alias("disclosing terms"))
-    spans = F.concat(personal.entities(docs["text"]), F.coalesce("disclosing terms", F.array().cast(personal.SPANS)))
-    found = docs.join(terms, key == F.col("doc with terms"), "left").select(*(docs[c] for c in docs.columns), spans.alias("personal spans"))
-    hidden = found.withColumn("text", personal.sanitised(F.col("text"), F.col("personal spans")))
+    hidden = personal.without_personal_data(docs)
     return hidden.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
