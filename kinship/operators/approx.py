@@ -15,6 +15,8 @@ from kinship.schema import DATE, FROM, TO, WEIGHT
 DISTINCT_RSD = 0.01
 #: Accuracy of the quantile sketch: rank error is about 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
+#: Items that the frequent-items sketch follows.
+TRACKED = 10_000
 
 
 def approx_daily_wallets(tx: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -33,14 +35,15 @@ def approx_edge_weight_percentile(edges: DataFrame, p: float, accuracy: int = QU
     )
 
 
-def approx_top_contracts(tx: DataFrame, share: float = 0.01) -> DataFrame:
-    """Contracts receiving at least ``share`` of all rows, with their row counts.
+def approx_top_contracts(tx: DataFrame, share: float = 0.01, tracked: int = TRACKED) -> DataFrame:
+    """Contracts receiving at least ``share`` of all rows, with estimated row counts.
 
-    Counts are combined inside each task before the shuffle, so only one
-    partial count per task and contract moves, and the hot contracts that
-    this report looks for cost no more than the rest.
+    A frequent-items sketch keeps about ``tracked`` contracts per task, however many there are, and only
+    sketches are shuffled. Its counts are off by at most 3.5 / ``tracked`` of all rows. Contracts from three quarters of
+    ``share`` on are reported, so none that reaches it is missed.
     """
-    rows = tx.where(F.col(TO).isNotNull())
-    counts = rows.groupBy(TO).agg(F.count(F.lit(1)).alias("rows"))
-    total = rows.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("rows") >= total * F.lit(share)).select(TO, F.col("rows").cast("double").alias("rows_est"))
+    most = int(2 / share)
+    top = F.call_function("approx_top_k", F.col(TO), F.lit(most), F.lit(max(tracked, most)))
+    found = tx.where(F.col(TO).isNotNull()).agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
+    counts = found.select("n", F.inline("top"))
+    return counts.where(F.col("count") >= F.col("n") * share * 0.75).select(F.col("item").alias(TO), F.col("count").cast("double").alias("rows_est"))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
@@ -131,11 +131,54 @@ def implicit_embeddings(binary: DataFrame, rank: int = 16, iterations: int = 10,
     )
 
 
-def wallet_clusters(embeddings: DataFrame, k: int = 8, seed: int = 11) -> DataFrame:
-    """``wallet, cluster``: k-means segments of the unit-length wallet vectors."""
+def embedding_recall(binary: DataFrame, k: int = 10, rivals: int = 99, parts: int = 10, **settings) -> DataFrame:
+    """One row, ``held_out, recall, popular_recall``: how well vectors rank contracts that they have not seen a wallet use.
+
+    One edge in ``parts`` is held out, chosen by hash. Each is ranked among ``rivals`` random contracts that the wallet
+    doesn't use; recall is the share that comes in the first ``k``. Ranking by popularity is the baseline. Edges whose wallet or
+    contract has no other edge can't be ranked and count as missed by both.
+    """
+    binary = materialize(binary.select(FROM, TO).distinct())
+    aside = F.pmod(F.xxhash64(FROM, TO), F.lit(parts)) == 0
+    held, seen = binary.where(aside), materialize(binary.where(~aside))
+    vectors = materialize(implicit_embeddings(seen, **settings))
+    users = vectors.where("kind = 'wallet'").select(F.col("address").alias(FROM), F.col("vector").alias("own"))
+    uses = seen.groupBy(TO).agg(F.count(F.lit(1)).alias("uses"))
+    items = vectors.where("kind = 'contract'").select(F.col("address").alias(TO), "vector").join(uses, TO)
+    items = materialize(dense_ids(items, [TO], "place"))
+    n = F.lit(max(items.count(), 1))
+    drawn = F.explode(F.transform(F.sequence(F.lit(1), F.lit(rivals)), lambda i: F.pmod(F.xxhash64(FROM, TO, i), n)))
+    others = held.select(FROM, F.col(TO).alias("sought"), drawn.alias("place")).join(items, "place")
+    others = others.join(binary, [FROM, TO], "left_anti").select(FROM, "sought", F.col("vector").alias("other"), F.col("uses").alias("other_uses"))
+    product = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda total, x: total + x)
+    sought = held.join(users, FROM).join(items, TO).select(FROM, F.col(TO).alias("sought"), "own", product("own", "vector").alias("score"), "uses")
+    ranked = sought.join(others, [FROM, "sought"]).groupBy(FROM, "sought").agg(
+        F.count_if(product("own", "other") >= F.col("score")).alias("before"), F.count_if(F.col("other_uses") >= F.col("uses")).alias("more_popular")
+    )
+    share = lambda place: (F.count_if(F.col(place) < k) / total).alias
+    total = F.lit(float(max(held.count(), 1)))
+    return ranked.agg(total.cast("long").alias("held_out"), share("before")("recall"), share("more_popular")("popular_recall"))
+
+
+@dataclass(frozen=True)
+class Segments:
+    """Each wallet's segment, and the silhouette (-1 to 1, higher is clearer) of every number of segments tried."""
+
+    wallets: DataFrame
+    silhouettes: dict[int, float]
+
+
+def wallet_clusters(embeddings: DataFrame, counts: tuple[int, ...] = (4, 8, 16), seed: int = 11) -> Segments:
+    """k-means segments ``wallet, cluster`` of the unit-length wallet vectors, as many as give the clearest ones."""
     wallets = embeddings.where(F.col("kind") == "wallet")
     norm = F.sqrt(F.aggregate(F.col("vector"), F.lit(0.0), lambda acc, x: acc + x * x))
     unit = F.transform(F.col("vector"), lambda x: x / F.greatest(norm, F.lit(1e-12)))
-    points = wallets.select(F.col("address").alias("wallet"), array_to_vector(unit).alias("features"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(points)
-    return model.transform(points).select("wallet", F.col("cluster").cast("int").alias("cluster"))
+    points = materialize(wallets.select(F.col("address").alias("wallet"), array_to_vector(unit).alias("features")))
+    judge, found = ClusteringEvaluator(featuresCol="features", predictionCol="cluster"), {}
+    for k in counts:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(points)
+        parted = model.transform(points)
+        several = parted.select("cluster").distinct().count() > 1
+        found[k] = (judge.evaluate(parted) if several else -1.0, parted)
+    best = max(found, key=lambda k: found[k][0])
+    return Segments(found[best][1].select("wallet", F.col("cluster").cast("int").alias("cluster")), {k: s for k, (s, _) in found.items()})

@@ -535,4 +535,13 @@ def wallet_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Behaviour segments of the cleaned wallets from their contract sets."""
     from kinship.operators.learning import implicit_embeddings, wallet_clusters as clusters
 
-    return clusters(materialize(implicit_embeddings(materialize(_binary(Tables(spark, root))))))
+    found = clusters(materialize(implicit_embeddings(materialize(_binary(Tables(spark, root))))))
+    log.info("silhouette by number of segments: %s", found.silhouettes)
+    return found.wallets
+
+
+def wallet_embedding_recall(spark: SparkSession, root: str) -> DataFrame:
+    """How well the vectors foresee contracts held out from them, beside plain popularity."""
+    from kinship.operators.learning import embedding_recall
+
+    return embedding_recall(_binary(Tables(spark, root)))

@@ -1,14 +1,17 @@
 """Jobs with connectors at both ends, fractional measures, empty windows and incremental refreshes."""
 
+import datetime as dt
 import json
 import os
 import uuid
 
+import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from kinship.operators.edges import interaction_rollup
 from kinship.operators.similarity import scores_from_binary
 from kinship.plans import jobs
+from kinship.sinks import documents
 from kinship.sources.files import csv_scan_fields
 from kinship.streaming import refresh
 
@@ -122,3 +125,23 @@ def test_refresh_leaves_unchanged_buckets_alone(spark, scratch_dir):
     table = refresh.score_table(spark, collection)
     near = table.buckets_of(spark.createDataFrame([("w0",), ("w1",)], "w string"))
     assert {b for b, batch in table.places().items() if batch == 1} == set(near)
+
+
+def test_configured_job_uses_the_stored_settings(spark, scratch_dir):
+    # Made up for the test: settings as typed, one run that can start and one that can't.
+    columns = (
+        "run_id bigint, use_public_data string, start_date string, dates_range string, remove_contracts string, "
+        "remove_wallets_percentile string, remove_contracts_percentile string, mongo_host string, mongo_port string, "
+        "mongo_database string, mongo_collection string"
+    )
+    runs = [(1, "True", "05012024", "2", "x", "0", "0", None, None, "db", "pairs"), (2, "True", "31022024", "2", "", "0", "0", None, None, "db", "other")]
+    settings = spark.createDataFrame(runs, columns)
+    days = [dt.date(2024, 1, d) for d in (4, 5, 5, 5, 3, 6)]
+    rows = [(day, *pair, 1, None) for day, pair in zip(days, [("a", "y"), ("b", "y"), ("b", "z"), ("c", "x"), ("d", "y"), ("e", "y")], strict=True)]
+    tx = spark.createDataFrame(rows, TX)
+    found = jobs.configured_similarity_job(spark, settings, 1, tx, scratch_dir).scores
+    assert scored(found) == expected(spark, [("a", "y"), ("b", "y"), ("b", "z")])
+    assert scored(documents.read_documents(spark, f"{scratch_dir}/db/pairs")).keys() == scored(found).keys()
+    with pytest.raises(jobs.InvalidSettings):
+        jobs.configured_similarity_job(spark, settings, 2, tx, scratch_dir)
+    assert not os.path.exists(f"{scratch_dir}/db/other")
