@@ -57,14 +57,12 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
         slots = _slot(pairs)
         often = np.bincount(slots, minlength=1 << _SLOT_BITS).astype(np.int32)[slots]
         often[often < LEAST_PAIRS] = 0
-        level = np.ones(len(often), bool)
-        level[1:] = often[1:] != often[:-1]
-        begins = np.flatnonzero(level)
         best = often > 0
-        best[begins[1:]] &= often[begins[1:]] > often[begins[1:] - 1]
-        best[begins[1:] - 1] &= often[begins[1:] - 1] > often[begins[1:]]
+        best[1:] &= often[1:] >= often[:-1]
+        best[:-1] &= often[:-1] >= often[1:]
         at = np.flatnonzero(best)
-        at = at[(at - begins[np.searchsorted(begins, at, "right") - 1]) % 2 == 0]
+        order = np.arange(len(at))
+        at = at[(order - np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, order, 0))) % 2 == 0]
         ordered = np.sort(pairs[at])
         edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
         found = ordered[edges[:-1]][np.diff(edges) >= LEAST_PAIRS] if len(at) else ordered
