@@ -1,10 +1,9 @@
 """Token-id archives: documents as ids in grammar-compressed shards with random access.
 
 Each shard of consecutive documents is compressed by Re-Pair: the most frequent pairs of
-neighbouring ids are replaced by new symbols, again and again, as long as a round shortens the shard
-by `LEAST_GAIN`. Going on until no pair pays for its rule would shorten prose little more and take far longer. A shard keeps the rules, how many ids each symbol expands to, the
-remaining symbols and where each document starts, so one document can be read without
-expanding the others.
+neighbouring ids are replaced by new symbols, again and again, until no pair pays for its rule.
+A shard keeps the rules, how many ids each symbol expands to, the remaining symbols and where
+each document starts, so one document can be read without expanding the others.
 """
 
 from __future__ import annotations
@@ -26,9 +25,9 @@ from tokenizers import Tokenizer
 SHARD_IDS = 1 << 21
 #: A pair must occur this often in a shard to become a rule, which takes room for two symbols and a length.
 LEAST_PAIRS = 8
-#: Rounds go on while they shorten the shard by this share.
-LEAST_GAIN = 0.02
 _SLOT_BITS = 20
+#: A round that shortens the shard by less than this share is the last that counts by slots.
+_COARSE = 0.002
 _KEPT_WORDS = 600_000
 _TEXTS_AT_ONCE = 256
 
@@ -48,14 +47,20 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
 
     Each round replaces all frequent pairs that are at least as frequent as the
     pairs they overlap with; in a row of equally frequent pairs, every second one.
+    Pairs that share a slot are counted together while that shortens the shard much; then each by itself.
     """
     symbols = ids.astype(np.int32)
     first = top = int(symbols.max(initial=-1)) + 1
     rules, lengths = [], [np.ones(first, np.int32)]
+    exact = False
     while len(symbols) >= 2 * LEAST_PAIRS:
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:].astype(np.uint64)
         slots = _slot(pairs)
         often = np.bincount(slots, minlength=1 << _SLOT_BITS).astype(np.int32)[slots]
+        if exact:
+            maybe = np.flatnonzero(often >= LEAST_PAIRS)
+            _, which, counts = np.unique(pairs[maybe], return_inverse=True, return_counts=True)
+            often[maybe] = counts[which]
         often[often < LEAST_PAIRS] = 0
         best = often > 0
         best[1:] &= often[1:] >= often[:-1]
@@ -67,7 +72,10 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
         edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
         found = ordered[edges[:-1]][np.diff(edges) >= LEAST_PAIRS] if len(at) else ordered
         if not len(found):
-            break
+            if exact:
+                break
+            exact = True
+            continue
         # Of frequent pairs that share a slot, one is replaced now and the others in later rounds.
         holder = np.zeros(1 << _SLOT_BITS, np.int32)
         holder[_slot(found)] = np.arange(len(found))
@@ -76,12 +84,11 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
         which = holder[slots[at]]
         real = found[which] == pairs[at]
         at, which = at[real], which[real]
-        if len(at) < LEAST_GAIN * len(symbols):
-            break
         new = np.stack([found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)], 1).astype(np.int32)
         size = np.concatenate(lengths)
         rules.append(new)
         lengths.append(size[new[:, 0]] + size[new[:, 1]])
+        exact |= len(at) < _COARSE * len(symbols)
         symbols[at] = top + which
         rest = np.ones(len(symbols), bool)
         rest[at + 1] = False

@@ -111,3 +111,14 @@ def test_words_are_encoded_as_whole_texts_are():
     texts = ["".join(pick.choices(letters, k=pick.randint(0, 40))) for _ in range(2000)]
     whole = Tokenizer.from_file(WORDS)
     assert [i.tolist() for i in grammar.text_ids(texts, WORDS)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_no_pair_is_left_that_pays_for_its_rule():
+    rng = np.random.default_rng(3)
+    # Made up for the test: ids as frequent as words in prose.
+    ids = np.minimum(rng.zipf(1.3, 200_000), 40_000).astype(np.uint32)
+    first, rules, _, symbols = grammar.compress(ids)
+    assert (grammar.expand(first, rules, symbols) == ids).all()
+    pairs = np.stack([symbols[:-1], symbols[1:]], 1)
+    pairs, counts = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0, return_counts=True)
+    assert (counts > grammar.LEAST_PAIRS).sum() == 0
