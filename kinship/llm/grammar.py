@@ -39,7 +39,7 @@ SHARD = (
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
     """Where a pair is counted: a multiplicative hash."""
-    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).astype(np.int32)
+    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
 def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -54,15 +54,15 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     rules, lengths = [], [np.ones(first, np.int32)]
     exact = False
     while len(symbols) >= 2 * LEAST_PAIRS:
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:].astype(np.uint64)
+        # One number for each pair: the first symbol in its upper half, the second in its lower.
+        pairs = np.stack([symbols[1:], symbols[:-1]], 1).view("<u8")[:, 0]
         slots = _slot(pairs)
         often = np.bincount(slots, minlength=1 << _SLOT_BITS).astype(np.int32)[slots]
         if exact:
             maybe = np.flatnonzero(often >= LEAST_PAIRS)
             _, which, counts = np.unique(pairs[maybe], return_inverse=True, return_counts=True)
             often[maybe] = counts[which]
-        often[often < LEAST_PAIRS] = 0
-        best = often > 0
+        best = often >= LEAST_PAIRS
         best[1:] &= often[1:] >= often[:-1]
         best[:-1] &= often[:-1] >= often[1:]
         at = np.flatnonzero(best)
