@@ -25,6 +25,6 @@ def similarity_lines(scores: DataFrame) -> DataFrame:
     return scores.select(line.alias("value"))
 
 
-def write_lines(scores: DataFrame, target: str) -> None:
-    """Replace the folder ``target`` with one text line per scored pair."""
-    similarity_lines(scores).write.mode("overwrite").text(target)
+def write_lines(scores: DataFrame, target: str, compression: str = "gzip") -> None:
+    """Replace the folder ``target`` with one text line per scored pair, in compressed files unless told otherwise."""
+    similarity_lines(scores).write.mode("overwrite").text(target, compression=compression)

@@ -2,7 +2,7 @@
 
 import os
 
-from kinship.sinks import documents
+from kinship.sinks import documents, files
 
 
 def _size(folder: str) -> int:
@@ -21,3 +21,11 @@ def test_collections_keep_each_address_once(spark, scratch_dir):
     documents.replace_collection(documents.similarity_documents(_scores(spark)), target)
     assert documents.read_documents(spark, target).distinct().count() == 90000
     assert _size(target) < 90000 * 10
+
+
+def test_lines_are_compressed(spark, scratch_dir):
+    target = f"{scratch_dir}/lines"
+    files.write_lines(_scores(spark), target)
+    lines = files.similarity_lines(_scores(spark))
+    assert spark.read.text(target).exceptAll(lines).isEmpty() and spark.read.text(target).count() == 90000
+    assert _size(target) < 90000 * 60
