@@ -1,6 +1,14 @@
 """Pairs of wallets in tables too large to be sent to every task."""
 
+from kinship.operators import encoding
 from kinship.operators import similarity as sim
+from kinship.operators.materialize import materialize
+
+
+def exchanges_of_pairs(df):
+    plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    counted = next(k for k, line in enumerate(plan) if "partial_count" in line)
+    return [line for line in plan[:counted] if "Exchange" in line]
 
 
 def test_pairs_of_large_tables_stay_in_their_task(spark):
@@ -8,6 +16,19 @@ def test_pairs_of_large_tables_stay_in_their_task(spark):
     binary = edges.distinct()
     found = sim.pair_counts(binary, strategy="grid", block=5)
     assert sorted(found.collect()) == sorted(sim.pair_counts(binary, strategy="broadcast").collect())
-    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
-    counted = next(k for k, line in enumerate(plan) if "partial_count" in line)
-    assert not [line for line in plan[:counted] if "Exchange" in line]
+    assert not exchanges_of_pairs(found)
+
+
+def test_pairs_get_their_addresses_where_they_were_counted(spark):
+    edges = spark.range(600).selectExpr("concat('u', id % 30) AS from_address", "concat('c', id * 7 % 11, '-', id % 17) AS to_address")
+    binary = materialize(edges.distinct())
+    dictionaries = materialize(encoding.address_dictionaries(binary))
+    encoded = materialize(encoding.encode_edges(binary, dictionaries))
+    found = encoding.decode_pairs(encoding.id_pair_counts(encoded, strategy="grid", block=5), dictionaries)
+    rows = sorted(found.collect())
+    assert rows == sorted(sim.common_contracts(binary).collect())
+    assert not exchanges_of_pairs(found)
+    known = dictionaries.where("address != 'u7'")
+    for strategy in ("grid", "broadcast"):
+        fewer = encoding.decode_pairs(encoding.id_pair_counts(encoded, strategy=strategy), known)
+        assert sorted(fewer.collect()) == [r for r in rows if "u7" not in r[:2]]
