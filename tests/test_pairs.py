@@ -32,3 +32,5 @@ def test_pairs_get_their_addresses_where_they_were_counted(spark):
     for strategy in ("grid", "broadcast"):
         fewer = encoding.decode_pairs(encoding.id_pair_counts(encoded, strategy=strategy), known)
         assert sorted(fewer.collect()) == [r for r in rows if "u7" not in r[:2]]
+    ids = encoding.id_pair_counts(encoded).named().selectExpr("a1 AS wallet_id_1", "a2 AS wallet_id_2", "common AS common_contracts")
+    assert sorted(encoding.decode_pairs(ids, dictionaries).collect()) == rows
