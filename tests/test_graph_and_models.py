@@ -56,6 +56,16 @@ def test_minhash_pairs_are_exact_and_nearly_complete(spark):
     assert len(got) >= 0.9 * len(exact)
 
 
+def test_minhash_pairs_are_matched_without_their_signatures(spark):
+    # Made up for the test: pairs of wallets, one of which has one contract more.
+    edges = [(f"{side}{i}", f"c{i}-{k}") for i in range(40) for side, n in (("b", 8), ("a", 9)) for k in range(n)]
+    found = approx_similar_pairs(spark.createDataFrame(edges, "from_address string, to_address string"), 0.9)
+    assert "signature" not in found._jdf.queryExecution().optimizedPlan().toString()
+    rows = found.collect()
+    assert len(rows) >= 36 and all((r.wallet_1[0], r.wallet_2[0], r.wallet_1[1:]) == ("a", "b", r.wallet_2[1:]) for r in rows)
+    assert {round(r.similarity, 9) for r in rows} == {round(8 / 72**0.5, 9)}
+
+
 def test_bot_scores_rank_tagged_bots_first(spark):
     t = Tables(spark, data_root("sf0.1"))
     small = Tables(spark, data_root("sf0.01"))
