@@ -28,19 +28,21 @@ def daily_activity(tx: DataFrame) -> DataFrame:
 
 
 def wallet_profile(tx: DataFrame) -> DataFrame:
-    """Per wallet: rows, contracts, transactions, first and last day, active days."""
-    return (
-        tx.where(F.col(FROM).isNotNull())
-        .groupBy(FROM)
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(TO).alias("contracts"),
-            _tx_total(),
-            F.min(DATE).alias("first_day"),
-            F.max(DATE).alias("last_day"),
-            F.count_distinct(DATE).alias("active_days"),
-        )
+    """Per wallet: rows, contracts, transactions, first and last day, active days.
+
+    Contracts and days are counted apart: in one aggregation each task would hold the wallet's
+    pairs with both at once.
+    """
+    tx = tx.where(F.col(FROM).isNotNull())
+    contracts = tx.groupBy(FROM).agg(F.count_distinct(TO).alias("contracts"))
+    days = tx.groupBy(FROM, DATE).agg(F.count(F.lit(1)).alias("rows"), F.sum("tx_count").alias("tx_count")).groupBy(FROM).agg(
+        F.sum("rows").alias("rows"),
+        _tx_total(),
+        F.min(DATE).alias("first_day"),
+        F.max(DATE).alias("last_day"),
+        F.count(DATE).alias("active_days"),
     )
+    return days.join(contracts, FROM).select(FROM, "rows", "contracts", "tx_total", "first_day", "last_day", "active_days")
 
 
 def contract_profile(tx: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from kinship.operators import journeys, neighbors
+from kinship.operators.activity import wallet_profile
 from kinship.plans import oracle, runs
 from tests.helpers import data_root, duck_rows, same_rows
 
@@ -46,3 +47,13 @@ def test_chains_and_loops_of_any_length(spark):
 def test_shares_of_new_contracts(spark):
     rows = spark.createDataFrame([("a", 4, 2, 1), ("b", 4, 2, 0)], "wallet string, new_contracts long, hits long, popular_hits long")
     assert tuple(neighbors.named_shares(rows).first()) == (0.5, 0.125)
+
+
+def test_wallet_profile_holds_each_row_once(spark):
+    # Made up for the test: a wallet with a repeated row, a row without a day and one without a contract.
+    rows = [("2024-01-01", "w", "c", 2), ("2024-01-01", "w", "c", 2), (None, "w", "d", None), ("2024-01-03", "w", None, 1), (None, "v", None, None)]
+    tx = spark.createDataFrame(rows, "date_ string, from_address string, to_address string, tx_count long")
+    found = wallet_profile(tx.withColumn("date_", tx["date_"].cast("date")))
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+    day = dt.date(2024, 1, 1)
+    assert sorted(tuple(r) for r in found.collect()) == [("v", 1, 0, 0, None, None, 0), ("w", 4, 2, 5, day, day.replace(day=3), 2)]
