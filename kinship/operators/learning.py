@@ -143,16 +143,20 @@ def embedding_recall(binary: DataFrame, k: int = 10, rivals: int = 99, parts: in
     held, seen = binary.where(aside), materialize(binary.where(~aside))
     vectors = materialize(implicit_embeddings(seen, **settings))
     users = vectors.where("kind = 'wallet'").select(F.col("address").alias(FROM), F.col("vector").alias("own"))
+    users = materialize(dense_ids(users, [FROM], "wallet"))
     uses = seen.groupBy(TO).agg(F.count(F.lit(1)).alias("uses"))
     items = vectors.where("kind = 'contract'").select(F.col("address").alias(TO), "vector").join(uses, TO)
     items = materialize(dense_ids(items, [TO], "place"))
     n = F.lit(max(items.count(), 1))
     drawn = F.explode(F.transform(F.sequence(F.lit(1), F.lit(rivals)), lambda i: F.pmod(F.xxhash64(FROM, TO, i), n)))
-    others = held.select(FROM, F.col(TO).alias("sought"), drawn.alias("place")).join(items, "place")
-    others = others.join(binary, [FROM, TO], "left_anti").select(FROM, "sought", F.col("vector").alias("other"), F.col("uses").alias("other_uses"))
+    # Each held edge has many rivals, which are carried as numbers and get their vectors last.
+    numbered = lambda edges: edges.join(users.select(FROM, "wallet"), FROM).join(items.select(TO, "place"), TO)
+    others = numbered(held).select("wallet", F.col("place").alias("sought"), drawn.alias("place"))
+    others = others.join(numbered(binary).select("wallet", "place"), ["wallet", "place"], "left_anti")
+    others = others.join(items, "place").select("wallet", "sought", F.col("vector").alias("other"), F.col("uses").alias("other_uses"))
     product = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda total, x: total + x)
-    sought = held.join(users, FROM).join(items, TO).select(FROM, F.col(TO).alias("sought"), "own", product("own", "vector").alias("score"), "uses")
-    ranked = sought.join(others, [FROM, "sought"]).groupBy(FROM, "sought").agg(
+    sought = held.join(users, FROM).join(items, TO).select("wallet", F.col("place").alias("sought"), "own", product("own", "vector").alias("score"), "uses")
+    ranked = sought.join(others, ["wallet", "sought"]).groupBy("wallet", "sought").agg(
         F.count_if(product("own", "other") >= F.col("score")).alias("before"), F.count_if(F.col("other_uses") >= F.col("uses")).alias("more_popular")
     )
     share = lambda place: (F.count_if(F.col(place) < k) / total).alias

@@ -1,5 +1,7 @@
 """Graph ranks and components, MinHash pair search and bot scores against exact versions."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -117,3 +119,11 @@ def test_frequent_contracts_without_counting_all(spark, tracked):
         name = F.when((F.col("id") >= int(a)) & (F.col("id") < int(b)), F.lit(c)).otherwise(name)
     found = {r.to_address: r.rows_est for r in approx.approx_top_contracts(spark.range(n).select(name.alias("to_address")), tracked=tracked).collect()}
     assert set(found) == {"a", "b", "c"} and all(abs(found[c] - large[c] * n) <= 0.001 * n + 1 for c in found)
+
+
+def test_rivals_of_held_out_contracts_are_ranked_by_number(spark):
+    # Made up for the test: every wallet uses four of nine contracts.
+    edges = [(f"w{i}", f"c{(i * k) % 9}") for i in range(1, 60) for k in (1, 2, 4, 5)]
+    found = embedding_recall(spark.createDataFrame(edges, "from_address string, to_address string"), rank=2, iterations=1)
+    assert not re.search(r"hashpartitioning\(from_address#\d+, sought", found._jdf.queryExecution().executedPlan().toString())
+    assert found.first().held_out > 0
